@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,7 +13,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that persist intermediate or final tables write below this folder unless the caller
     passes an explicit location. It is read from the running SparkContext first and from the
-    ``spark.checkpoint.dir`` setting second; a job refuses to guess a machine-local folder.
+    ``spark.checkpoint.dir`` setting second. Only a local-mode session without either gets a
+    new temporary folder; on a cluster the job refuses to guess a machine-local folder.
     """
     sc_dir = spark.sparkContext.getCheckpointDir()
     if sc_dir:
@@ -21,6 +23,11 @@ def shared_dir(spark: SparkSession) -> str:
     if conf_dir:
         spark.sparkContext.setCheckpointDir(conf_dir)
         return spark.sparkContext.getCheckpointDir().rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        # In local mode the driver and every executor thread share one machine, so a new
+        # folder under the system temp directory is reachable by all of them.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marquee-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "No shared folder is configured: set spark.checkpoint.dir (or call "
         "SparkContext.setCheckpointDir) to a folder every executor can reach, "
