@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.scoring import normalized, top_k_by_dot
+from marquee.operators.scoring import dot, normalized, top_k_by_dot
 
 RECS_COLUMNS = ["user_id", "rank", "item_id", "score"]
 
@@ -85,3 +85,79 @@ def with_film_records(recs: DataFrame, details: DataFrame) -> DataFrame:
         "total_runtime",
         F.col("score").cast("string").alias("user_rating"),
     )
+
+
+def approx_similar_items(
+    items: DataFrame,
+    k: int = 10,
+    n_tables: int = 8,
+    n_bits: int = 16,
+    prefix_bits: int = 6,
+    neighbours: int = 8,
+    seed: int = 12345,
+) -> DataFrame:
+    """Approximate cosine neighbours of every item by random-hyperplane hashing.
+
+    Each of ``n_tables`` hash tables gives every unit vector an ``n_bits``-bit signature (one bit
+    per random hyperplane: which side the vector lies on). Vectors whose signatures share a long
+    prefix point in similar directions. Within each table, items are ordered by signature inside
+    partitions of equal ``prefix_bits`` prefix, and each item takes the ``neighbours`` items just
+    before and after it as candidates - a fixed number per item and table, however many items
+    share a bucket, so no bucket ever emits all of its pairs. Candidates are then scored by exact
+    cosine and the best ``k`` per item are kept (ties by smaller id).
+    """
+    import numpy as np
+
+    unit = normalized(items)
+    dim = unit.select(F.size("features")).first()
+    if dim is None:
+        return items.sparkSession.createDataFrame(
+            [], "item_id bigint, rank int, similar_item_id bigint, similarity double"
+        )
+    dim = dim[0]
+    planes = np.random.default_rng(seed).standard_normal((n_tables, n_bits, dim))
+
+    def side(plane) -> F.Column:
+        products = F.zip_with(
+            F.col("features"), F.array(*[F.lit(float(x)) for x in plane]), lambda a, b: a * b
+        )
+        return F.aggregate(products, F.lit(0.0), lambda acc, x: acc + x) >= 0
+
+    signatures = F.array(
+        *[
+            F.struct(
+                F.lit(t).alias("t"),
+                sum(
+                    (F.when(side(planes[t, b]), F.lit(1 << (n_bits - 1 - b))).otherwise(F.lit(0)))
+                    for b in range(n_bits)
+                ).alias("sig"),
+            )
+            for t in range(n_tables)
+        ]
+    )
+    hashed = unit.select("id", F.explode(signatures).alias("h")).select(
+        "id", "h.t", "h.sig", F.shiftright("h.sig", n_bits - prefix_bits).alias("prefix")
+    )
+    order = Window.partitionBy("t", "prefix").orderBy("sig", "id")
+    around = [F.lag("id", j).over(order) for j in range(1, neighbours + 1)] + [
+        F.lead("id", j).over(order) for j in range(1, neighbours + 1)
+    ]
+    pairs = (
+        hashed.select("id", F.array(*around).alias("around"))
+        .select("id", F.explode("around").alias("cand"))
+        .where(F.col("cand").isNotNull())
+        .distinct()
+    )
+    left = unit.select(F.col("id"), F.col("features").alias("a"))
+    right = unit.select(F.col("id").alias("cand"), F.col("features").alias("b"))
+    scored = pairs.join(left, "id").join(right, "cand").select(
+        F.col("id").alias("item_id"),
+        F.col("cand").alias("similar_item_id"),
+        F.least(F.greatest(dot("a", "b"), F.lit(-1.0)), F.lit(1.0)).alias("similarity"),
+    )
+    best = Window.partitionBy("item_id").orderBy(F.desc("similarity"), F.asc("similar_item_id"))
+    return (
+        scored.withColumn("rank", F.row_number().over(best).cast("int"))
+        .where(F.col("rank") <= k)
+        .select("item_id", "rank", "similar_item_id", "similarity")
+    )

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import stats
+from marquee.operators import approx, stats
 from marquee.operators.ratings import duplicate_pairs, orphan_ratings
 from marquee.plans.common import (
     GENRE_LIST_SQL,
@@ -233,3 +233,25 @@ FROM (VALUES ('tony'), ('thanos')) k(keyword)
 LEFT JOIN script_lines l ON strpos(l.value, k.keyword) > 0
 GROUP BY k.keyword
 """
+
+
+def approx_distinct_raters_per_film(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per film: exact rating rows and an estimate of distinct raters (HyperLogLog++)."""
+    return approx.approx_distinct_per_item(film_ratings(spark, base_dir))
+
+
+def approx_rating_quantiles_per_film(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per film: rating rows and approximate median and 90th percentile rating."""
+    return approx.approx_quantiles_per_item(film_ratings(spark, base_dir))
+
+
+def approx_heavy_hitter_films(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:
+    """Films holding at least ``share`` of all valid ratings, from bounded per-task summaries."""
+    return approx.heavy_hitters(film_ratings(spark, base_dir), share)
+
+
+def approx_ratings_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact rating counts with estimated distinct users and items, for films and books."""
+    return approx.approx_summary(film_ratings(spark, base_dir), "film").unionByName(
+        approx.approx_summary(book_ratings(spark, base_dir), "book")
+    )
