@@ -28,14 +28,12 @@ def parse_int32_id(c: Column | str) -> Column:
     """Parse a stripped text id of ASCII digits with value at most 2^31 - 1 into a bigint.
 
     Anything else (signs, fractions such as ``7.0``, empty text, words, larger values) gives
-    null. Leading zeros are allowed. The check is done on the text, so no cast can overflow.
+    null. Leading zeros are allowed. Only digits pass the character check, and the 32-bit
+    ``try_cast`` turns any larger value into null rather than an error.
     """
     s = _col(c)
-    significant = F.regexp_replace(s, r"^0+", "")
-    fits = (F.length(significant) < 10) | (
-        (F.length(significant) == 10) & (significant <= F.lit(str(MAX_INT32)))
-    )
-    return F.when(s.rlike(r"^[0-9]+$") & fits, s.try_cast("bigint"))
+    only_digits = (F.length(s) > 0) & (F.length(F.translate(s, "0123456789", "")) == 0)
+    return F.when(only_digits, s.try_cast("int").cast("bigint"))
 
 
 def parse_decimal(c: Column | str) -> Column:

@@ -27,18 +27,27 @@ def classify_film_ratings(raw: DataFrame) -> DataFrame:
     ``rating``; ``rated_at`` and ``loaded_at`` unchanged; and ``reason``, which is null for a valid
     row and otherwise ``user_id``, ``movie_id`` or ``rating``, the first value that is malformed.
 
-    One narrow projection, so valid and malformed rows can be written in a single pass.
+    Values are stripped in one projection and parsed from the stripped text in the next, so
+    each value is stripped and parsed once per row; valid and malformed rows can then be
+    written in a single pass.
     """
-    user = parse_int32_id(strip_controls("user_id"))
-    movie = parse_int32_id(strip_controls("movie_id"))
-    rating = parse_decimal(strip_controls("rating"))
-    parsed = raw.select(
+    stripped = raw.select(
         F.col("user_id").alias("raw_user_id"),
         F.col("movie_id").alias("raw_movie_id"),
         F.col("rating").alias("raw_rating"),
-        user.alias("user_id"),
-        movie.alias("item_id"),
-        rating.alias("rating"),
+        strip_controls("user_id").alias("u"),
+        strip_controls("movie_id").alias("m"),
+        strip_controls("rating").alias("r"),
+        "rated_at",
+        "loaded_at",
+    )
+    parsed = stripped.select(
+        "raw_user_id",
+        "raw_movie_id",
+        "raw_rating",
+        parse_int32_id("u").alias("user_id"),
+        parse_int32_id("m").alias("item_id"),
+        parse_decimal("r").alias("rating"),
         "rated_at",
         "loaded_at",
     )
@@ -50,33 +59,38 @@ def classify_film_ratings(raw: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason)
 
 
+def rows_where(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """The ``columns`` of the rows of ``df`` where ``condition`` holds.
+
+    Written as a generator (each row yields itself or nothing) instead of a filter: the
+    optimizer pushes filters below projections by inlining the projected expressions, which
+    for parsed values means parsing every value a second time inside the filter. A generator
+    is not pushed through, so the values are parsed once.
+    """
+    row = F.struct(*[F.col(c) for c in columns])
+    return df.select(F.inline(F.when(condition, F.array(row)).otherwise(F.array())))
+
+
 def valid_film_ratings(raw: DataFrame) -> DataFrame:
     """Typed film ratings ``(user_id, item_id, rating, rated_at, loaded_at)``, valid rows only.
 
     Every repeated or re-rated row is kept. A row is valid when its stripped user and film ids
     are ASCII digits of at most 2^31 - 1 and its stripped rating is plain decimal text.
     """
-    return (
-        classify_film_ratings(raw)
-        .where(F.col("reason").isNull())
-        .select(*TYPED_COLUMNS)
-    )
+    return rows_where(classify_film_ratings(raw), F.col("reason").isNull(), TYPED_COLUMNS)
 
 
 def malformed_film_ratings(raw: DataFrame) -> DataFrame:
     """The raw rows that fail validation, with their original text and the failing column."""
-    return (
-        classify_film_ratings(raw)
-        .where(F.col("reason").isNotNull())
-        .select(
-            F.col("raw_user_id").alias("user_id"),
-            F.col("raw_movie_id").alias("movie_id"),
-            F.col("raw_rating").alias("rating"),
-            "rated_at",
-            "loaded_at",
-            "reason",
-        )
+    classified = classify_film_ratings(raw).select(
+        F.col("raw_user_id").alias("user_id"),
+        F.col("raw_movie_id").alias("movie_id"),
+        F.col("raw_rating").alias("rating"),
+        "rated_at",
+        "loaded_at",
+        "reason",
     )
+    return rows_where(classified, F.col("reason").isNotNull(), classified.columns)
 
 
 def _id_in_range(c: Column) -> Column:

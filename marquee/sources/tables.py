@@ -75,15 +75,34 @@ SCHEMAS = {
 }
 
 
+# Tables whose rows carry per-row parsing or text cutting worth spreading over the cluster.
+WIDE_WORK_TABLES = {"film_ratings", "book_ratings", "film_pages", "rating_requests"}
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read stored table ``name`` below ``base_dir`` with its fixed schema.
 
-    Parquet gives column pruning and predicate pushdown to every job downstream.
+    Parquet gives column pruning and predicate pushdown to every job downstream. A Parquet row
+    group cannot be split, so a large table stored as a few big row groups would be parsed by
+    a few tasks; such a scan is spread over the session's default parallelism. A table stored in
+    many row groups, as large tables are, already scans in at least that many tasks and is left
+    as it is.
     """
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(base_dir, name))
+    df = reader.parquet(table_path(base_dir, name))
+    if name in WIDE_WORK_TABLES:
+        df = spread(df)
+    return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it has fewer partitions than that."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
