@@ -95,7 +95,8 @@ def heavy_hitters(ratings: DataFrame, share: float = 0.01, capacity: int = 1000)
     summaries = ratings.select("item_id").mapInPandas(
         _misra_gries(capacity), "item_id bigint, n bigint"
     )
-    merged = summaries.groupBy("item_id").agg(F.sum("n").alias("approx_n"))
+    # At most capacity + 1 rows per task: kept so the total and the filter share one pass.
+    merged = summaries.groupBy("item_id").agg(F.sum("n").alias("approx_n")).persist()
     total = merged.where(F.col("item_id").isNull()).select(F.sum("approx_n")).scalar()
     threshold = total * F.lit(share) - total / F.lit(capacity + 1)
     return merged.where(F.col("item_id").isNotNull() & (F.col("approx_n") >= threshold)).select(
