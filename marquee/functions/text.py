@@ -87,13 +87,16 @@ def extract_between(c: Column | str, start: str, end: str, trim: bool = True) ->
     return strip_controls(value) if trim else value
 
 
-def contains_ignoring_case(c: Column | str, text: Column | str) -> Column:
-    """Case-insensitive literal substring test using simple (one-to-one) case mapping.
+def folded(c: Column | str) -> Column:
+    """Lower case by simple (one-to-one) case mapping.
 
     Spark's ``lower`` uses full case mapping, which turns a capital dotted I into two characters
     and a final capital sigma into a final small sigma; mapping those two letters first keeps
-    the comparison to simple per-letter case folding. ``%`` and ``_`` are ordinary characters.
+    the result to simple per-letter case folding.
     """
-    haystack = F.lower(F.translate(_col(c), "İΣ", "iσ"))
-    needle = F.lower(F.translate(text if isinstance(text, Column) else F.lit(text), "İΣ", "iσ"))
-    return haystack.contains(needle)
+    return F.lower(F.translate(_col(c), "İΣ", "iσ"))
+
+
+def contains_ignoring_case(c: Column | str, text: Column | str) -> Column:
+    """Case-insensitive literal substring test; ``%`` and ``_`` are ordinary characters."""
+    return folded(c).contains(folded(text if isinstance(text, Column) else F.lit(text)))

@@ -27,11 +27,12 @@ def fit_als(
 ) -> ALSModel:
     """Fit ALS on ``(user_id, item_id, rating)`` rows; ids must fit 32-bit integers.
 
-    ``num_blocks`` sets both user and item blocks; by default it follows the session's default
-    parallelism, so the solver spreads over the cluster. Factors depend slightly on it.
+    ``num_blocks`` sets both user and item blocks. By default it grows with the data - about one
+    block per ``RATINGS_PER_BLOCK`` ratings, at least 2 and at most the session's default
+    parallelism - since every extra block adds messages to each iteration while too few blocks
+    leave cores idle. Factors depend slightly on the block count.
     """
-    spark = ratings.sparkSession
-    blocks = num_blocks or max(1, spark.sparkContext.defaultParallelism)
+    blocks = num_blocks or default_blocks(ratings)
     als = ALS(
         rank=rank,
         maxIter=max_iter,
@@ -54,6 +55,16 @@ def fit_als(
     return als.fit(data)
 
 
+RATINGS_PER_BLOCK = 1_000_000
+
+
+def default_blocks(ratings: DataFrame) -> int:
+    """Block count for ALS: one per million ratings, between 2 and the default parallelism."""
+    parallelism = max(2, ratings.sparkSession.sparkContext.defaultParallelism)
+    n = ratings.count()
+    return int(min(parallelism, max(2, -(-n // RATINGS_PER_BLOCK))))
+
+
 def user_factors(model: ALSModel) -> DataFrame:
     """``(id bigint, features array<float>)`` for every training user."""
     return model.userFactors.select(F.col("id").cast("bigint").alias("id"), "features")

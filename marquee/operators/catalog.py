@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.text import contains_ignoring_case, genre_list, title_year
+from marquee.functions.text import contains_ignoring_case, folded, genre_list, title_year
 
 DEFAULT_PAGE_PREFIX = "https://www.filmpages.example/title/tt"
 
@@ -74,8 +74,9 @@ def multi_title_search(films: DataFrame, texts: Sequence[str]) -> DataFrame:
     The texts are a bounded parameter list, so they are broadcast and every film row is tested
     against each of them in place; the catalog itself is never shuffled.
     """
-    queries = F.broadcast(_texts_frame(films, texts))
-    return films.join(queries, contains_ignoring_case(films["title"], queries["query"])).select(
+    queries = _texts_frame(films, texts).select("query", folded("query").alias("needle"))
+    titles = films.select("movie_id", "title", folded("title").alias("haystack"))
+    return titles.join(F.broadcast(queries), F.col("haystack").contains(F.col("needle"))).select(
         "query", "movie_id", "title"
     )
 

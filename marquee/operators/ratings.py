@@ -31,6 +31,7 @@ def classify_film_ratings(raw: DataFrame) -> DataFrame:
     each value is stripped and parsed once per row; valid and malformed rows can then be
     written in a single pass.
     """
+    times = [c for c in ("rated_at", "loaded_at") if c in raw.columns]
     stripped = raw.select(
         F.col("user_id").alias("raw_user_id"),
         F.col("movie_id").alias("raw_movie_id"),
@@ -38,8 +39,7 @@ def classify_film_ratings(raw: DataFrame) -> DataFrame:
         strip_controls("user_id").alias("u"),
         strip_controls("movie_id").alias("m"),
         strip_controls("rating").alias("r"),
-        "rated_at",
-        "loaded_at",
+        *times,
     )
     parsed = stripped.select(
         "raw_user_id",
@@ -48,8 +48,7 @@ def classify_film_ratings(raw: DataFrame) -> DataFrame:
         parse_int32_id("u").alias("user_id"),
         parse_int32_id("m").alias("item_id"),
         parse_decimal("r").alias("rating"),
-        "rated_at",
-        "loaded_at",
+        *times,
     )
     reason = (
         F.when(F.col("user_id").isNull(), F.lit("user_id"))
@@ -71,13 +70,20 @@ def rows_where(df: DataFrame, condition: Column, columns: list[str]) -> DataFram
     return df.select(F.inline(F.when(condition, F.array(row)).otherwise(F.array())))
 
 
-def valid_film_ratings(raw: DataFrame) -> DataFrame:
+def valid_film_ratings(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Typed film ratings ``(user_id, item_id, rating, rated_at, loaded_at)``, valid rows only.
 
     Every repeated or re-rated row is kept. A row is valid when its stripped user and film ids
     are ASCII digits of at most 2^31 - 1 and its stripped rating is plain decimal text.
+    ``columns`` narrows the output (and so the columns read) to those a job needs.
     """
-    return rows_where(classify_film_ratings(raw), F.col("reason").isNull(), TYPED_COLUMNS)
+    keep = columns or TYPED_COLUMNS
+    return rows_where(classify_film_ratings(raw.select(*_raw_columns(keep))), F.col("reason").isNull(), keep)
+
+
+def _raw_columns(typed: list[str]) -> list[str]:
+    """Raw columns needed to produce ``typed`` columns of valid rows (ids and rating always)."""
+    return ["user_id", "movie_id", "rating"] + [c for c in ("rated_at", "loaded_at") if c in typed]
 
 
 def malformed_film_ratings(raw: DataFrame) -> DataFrame:

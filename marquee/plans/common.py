@@ -8,9 +8,16 @@ from marquee.operators.ratings import valid_book_ratings, valid_film_ratings
 from marquee.sources.tables import read_table
 
 
-def film_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid, typed film ratings ``(user_id, item_id, rating, rated_at, loaded_at)``."""
-    return valid_film_ratings(read_table(spark, base_dir, "film_ratings"))
+RATING_COLUMNS = ["user_id", "item_id", "rating"]
+
+
+def film_ratings(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Valid, typed film ratings ``(user_id, item_id, rating, rated_at, loaded_at)``.
+
+    Pass ``columns`` (for example :data:`RATING_COLUMNS`) when a job needs fewer columns, so the
+    scan reads only those.
+    """
+    return valid_film_ratings(read_table(spark, base_dir, "film_ratings"), columns)
 
 
 def book_ratings(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from marquee.operators.ratings import TYPED_COLUMNS, latest_ratings
 from marquee.plans.catalog import _details
-from marquee.plans.common import VALID_FILM_RATINGS_SQL, film_ratings
+from marquee.plans.common import RATING_COLUMNS, VALID_FILM_RATINGS_SQL, film_ratings
 from marquee.session import fresh_dir
 from marquee.sources.csv import read_csv, write_csv
 from marquee.sources.jsonl import RECORD_COLUMNS, film_json, read_film_json, write_film_json
@@ -72,7 +72,7 @@ def export_ratings_csv(spark: SparkSession, base_dir: str, out_dir: str | None =
     The read-back row count must equal the written count; the read-back rows are returned.
     """
     out = out_dir.rstrip("/") if out_dir else fresh_dir(spark, "export_ratings_csv")
-    rows = film_ratings(spark, base_dir).select("user_id", "item_id", "rating")
+    rows = film_ratings(spark, base_dir, RATING_COLUMNS)
     counter = Observation("csv_rows")
     written = rows.observe(counter, F.count(F.lit(1)).alias("n"))
     write_csv(written, f"{out}/csv")

@@ -25,7 +25,7 @@ from marquee.operators.recommend import (
     similar_items,
     with_film_records,
 )
-from marquee.plans.common import book_ratings, film_ratings
+from marquee.plans.common import RATING_COLUMNS, book_ratings, film_ratings
 from marquee.session import fresh_dir
 from marquee.sources.jsonl import write_film_json
 from marquee.sources.tables import read_table
@@ -89,7 +89,7 @@ def fit_and_store(train: DataFrame, folder: str, settings: ImplicitSettings = Im
 
 def film_model(spark: SparkSession, base_dir: str, out: str, settings: ImplicitSettings = ImplicitSettings()) -> FittedFactors:
     """Validate and split the film ratings, then fit the film model on the training side."""
-    train, _ = store_split(film_ratings(spark, base_dir), out)
+    train, _ = store_split(film_ratings(spark, base_dir, RATING_COLUMNS), out)
     return fit_and_store(train, out, settings)
 
 
@@ -234,7 +234,7 @@ def new_user_recommendations(
     rq.parsed_request_ratings(entries).write.parquet(f"{out}/request_ratings")
     rq.rejected_request_input(entries).write.parquet(f"{out}/rejected_requests")
     asked = spark.read.parquet(f"{out}/request_ratings")
-    train, _ = store_split(film_ratings(spark, base_dir), out)
+    train, _ = store_split(film_ratings(spark, base_dir, RATING_COLUMNS), out)
     training = train.select("user_id", "item_id", "rating").unionByName(
         asked.select("user_id", "item_id", "rating")
     )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.operators import approx, stats
 from marquee.operators.ratings import duplicate_pairs, orphan_ratings
 from marquee.plans.common import (
+    RATING_COLUMNS,
     GENRE_LIST_SQL,
     TITLE_YEAR_SQL,
     VALID_BOOK_RATINGS_SQL,
@@ -28,7 +29,7 @@ _VALID = f"WITH valid AS ({VALID_FILM_RATINGS_SQL})"
 
 def film_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per rated film: rating rows, distinct raters, mean, min and max, with its title."""
-    return stats.film_rating_stats(film_ratings(spark, base_dir), read_table(spark, base_dir, "films"))
+    return stats.film_rating_stats(film_ratings(spark, base_dir, RATING_COLUMNS), read_table(spark, base_dir, "films"))
 
 
 FILM_RATING_STATS_SQL = f"""{_VALID}
@@ -41,7 +42,7 @@ GROUP BY v.item_id, f.title
 
 def most_rated_films(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` catalog films with the most distinct raters, ranked."""
-    return stats.most_rated_films(film_ratings(spark, base_dir), read_table(spark, base_dir, "films"), n)
+    return stats.most_rated_films(film_ratings(spark, base_dir, RATING_COLUMNS), read_table(spark, base_dir, "films"), n)
 
 
 MOST_RATED_FILMS_SQL = f"""{_VALID}
@@ -62,7 +63,7 @@ def top_rated_films(
 ) -> DataFrame:
     """Best mean rating among catalog films with at least ``min_users`` distinct raters."""
     return stats.top_rated_films(
-        film_ratings(spark, base_dir), read_table(spark, base_dir, "films"), min_users, n
+        film_ratings(spark, base_dir, RATING_COLUMNS), read_table(spark, base_dir, "films"), min_users, n
     )
 
 
@@ -112,7 +113,7 @@ ORDER BY n_users DESC, book_id LIMIT 20
 
 def genre_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per genre: ratings, distinct rated films and mean rating."""
-    return stats.genre_rating_stats(film_ratings(spark, base_dir), read_table(spark, base_dir, "films"))
+    return stats.genre_rating_stats(film_ratings(spark, base_dir, RATING_COLUMNS), read_table(spark, base_dir, "films"))
 
 
 GENRE_RATING_STATS_SQL = f"""{_VALID},
@@ -126,7 +127,7 @@ GROUP BY g.genre
 def release_year_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per release year: distinct rated films, rating rows and mean rating."""
     return stats.release_year_rating_stats(
-        film_ratings(spark, base_dir), read_table(spark, base_dir, "films")
+        film_ratings(spark, base_dir, RATING_COLUMNS), read_table(spark, base_dir, "films")
     )
 
 
@@ -141,7 +142,7 @@ GROUP BY y.year
 
 def user_activity_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per film user: rating rows, distinct films, mean rating, first and last rating time."""
-    return stats.user_activity_stats(film_ratings(spark, base_dir))
+    return stats.user_activity_stats(film_ratings(spark, base_dir, ["user_id", "item_id", "rating", "rated_at"]))
 
 
 USER_ACTIVITY_STATS_SQL = f"""{_VALID}
@@ -153,7 +154,7 @@ FROM valid GROUP BY user_id
 
 def rating_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid film rating rows per rating value and their share of all valid rows."""
-    return stats.rating_histogram(film_ratings(spark, base_dir))
+    return stats.rating_histogram(film_ratings(spark, base_dir, RATING_COLUMNS))
 
 
 RATING_HISTOGRAM_SQL = f"""{_VALID}
@@ -164,7 +165,7 @@ FROM valid GROUP BY rating
 
 def ratings_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows, distinct users and distinct items of the film and the book ratings."""
-    return stats.ratings_summary(film_ratings(spark, base_dir), book_ratings(spark, base_dir))
+    return stats.ratings_summary(film_ratings(spark, base_dir, RATING_COLUMNS), book_ratings(spark, base_dir))
 
 
 RATINGS_SUMMARY_SQL = f"""{_VALID},
@@ -178,7 +179,7 @@ SELECT 'book', count(*), count(DISTINCT user_id), count(DISTINCT item_id) FROM b
 
 def orphan_film_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rated film ids missing from the catalog, with rating rows and distinct raters."""
-    return orphan_ratings(film_ratings(spark, base_dir), read_table(spark, base_dir, "films"))
+    return orphan_ratings(film_ratings(spark, base_dir, RATING_COLUMNS), read_table(spark, base_dir, "films"))
 
 
 ORPHAN_FILM_RATINGS_SQL = f"""{_VALID}
@@ -237,21 +238,21 @@ GROUP BY k.keyword
 
 def approx_distinct_raters_per_film(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per film: exact rating rows and an estimate of distinct raters (HyperLogLog++)."""
-    return approx.approx_distinct_per_item(film_ratings(spark, base_dir))
+    return approx.approx_distinct_per_item(film_ratings(spark, base_dir, RATING_COLUMNS))
 
 
 def approx_rating_quantiles_per_film(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per film: rating rows and approximate median and 90th percentile rating."""
-    return approx.approx_quantiles_per_item(film_ratings(spark, base_dir))
+    return approx.approx_quantiles_per_item(film_ratings(spark, base_dir, RATING_COLUMNS))
 
 
 def approx_heavy_hitter_films(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:
     """Films holding at least ``share`` of all valid ratings, from bounded per-task summaries."""
-    return approx.heavy_hitters(film_ratings(spark, base_dir), share)
+    return approx.heavy_hitters(film_ratings(spark, base_dir, RATING_COLUMNS), share)
 
 
 def approx_ratings_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact rating counts with estimated distinct users and items, for films and books."""
-    return approx.approx_summary(film_ratings(spark, base_dir), "film").unionByName(
+    return approx.approx_summary(film_ratings(spark, base_dir, RATING_COLUMNS), "film").unionByName(
         approx.approx_summary(book_ratings(spark, base_dir), "book")
     )

@@ -369,7 +369,7 @@ def stream_new_user_recommendations(
     top-``k`` films with full records for the users of that batch."""
     from marquee.operators.pages import film_details, latest_page_fields
     from marquee.operators.recommend import recommend_items, with_film_records
-    from marquee.plans.common import film_ratings
+    from marquee.plans.common import RATING_COLUMNS, film_ratings
     from marquee.plans.recommend import fit_and_store, store_split
     from marquee.sources.tables import read_table
 
@@ -378,7 +378,7 @@ def stream_new_user_recommendations(
     split_done = jvm.org.apache.hadoop.fs.Path(f"{out}/split/_SUCCESS")
     fs = split_done.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(split_done):
-        store_split(film_ratings(spark, base_dir), out)
+        store_split(film_ratings(spark, base_dir, RATING_COLUMNS), out)
     train = spark.read.parquet(f"{out}/split").where(F.col("side") == "train")
     details = film_details(
         read_table(spark, base_dir, "films"),
