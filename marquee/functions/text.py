@@ -20,8 +20,17 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_controls(c: Column | str) -> Column:
-    """Remove every character from U+0000 to U+0020 at both ends (Spark's ``trim`` only drops spaces)."""
-    return F.trim(_col(c), F.lit(CONTROL_AND_SPACE))
+    """Remove every character from U+0000 to U+0020 at both ends (Spark's ``trim`` only drops spaces).
+
+    Most values have nothing to strip, and a trim over a 33-character set is costly, so the
+    trim runs only when the first or last character is at most U+0020. Strings compare by
+    UTF-8 bytes, and every character above U+007F starts with a byte above 0x20, so the
+    one-character comparison is exact.
+    """
+    s = _col(c)
+    space = F.lit(" ")
+    at_edge = (F.substring(s, 1, 1) <= space) | (F.substring(s, -1, 1) <= space)
+    return F.when(at_edge, F.trim(s, F.lit(CONTROL_AND_SPACE))).otherwise(s)
 
 
 def parse_int32_id(c: Column | str) -> Column:
