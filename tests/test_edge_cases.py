@@ -146,7 +146,10 @@ def test_title_search_is_literal_and_case_insensitive(spark):
         [(1, "O'Brien (1999)"), (2, "100% Pure (2001)"), (3, "ΣΟΦΙΑ (2010)"), (4, "İstanbul (2005)"), (5, "Plain")],
         "movie_id bigint, title string",
     )
-    ids = lambda text: sorted(r.movie_id for r in catalog.title_search(films, text).collect())
+
+    def ids(text):
+        return sorted(r.movie_id for r in catalog.title_search(films, text).collect())
+
     assert ids("o'b") == [1]
     assert ids("%") == [2]
     assert ids("") == [1, 2, 3, 4, 5]
