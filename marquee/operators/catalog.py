@@ -63,6 +63,17 @@ def title_search(films: DataFrame, text: str) -> DataFrame:
     return films.where(contains_ignoring_case("title", F.lit(text))).select("movie_id", "title")
 
 
+def book_title_search(books: DataFrame, text: str) -> DataFrame:
+    """Books whose title or original title contains ``text``, ignoring case; ``text`` is literal.
+
+    Like :func:`title_search`, the text is bound as a literal and an empty text matches every
+    book with a title. Returns ``(book_id, title, original_title)``.
+    """
+    needle = F.lit(text)
+    hit = contains_ignoring_case("title", needle) | contains_ignoring_case("original_title", needle)
+    return books.where(F.coalesce(hit, F.lit(False))).select("book_id", "title", "original_title")
+
+
 def _texts_frame(films: DataFrame, texts: Sequence[str]) -> DataFrame:
     distinct = list(dict.fromkeys(texts))
     return films.sparkSession.createDataFrame([(t,) for t in distinct], "query string")

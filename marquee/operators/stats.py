@@ -141,6 +141,61 @@ def release_year_rating_stats(ratings: DataFrame, films: DataFrame) -> DataFrame
     )
 
 
+def film_popularity_trend(ratings: DataFrame) -> DataFrame:
+    """Per film and calendar month of rating time: rating rows, distinct raters, mean rating.
+
+    Months are the first day of the month in the session time zone; rows without a rating time
+    belong to no month and are left out. Distinct raters are counted in two aggregation levels:
+    first per (film, month, user), then per (film, month) over those rows. Both levels combine
+    partial results inside each map task before their shuffle, so a film that draws a large
+    share of all ratings is reduced in place rather than sent whole to one task.
+    """
+    month = F.trunc(F.to_date("rated_at"), "month")
+    per_user = (
+        ratings.where(F.col("rated_at").isNotNull())
+        .groupBy("item_id", month.alias("month"), "user_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    )
+    return per_user.groupBy("item_id", "month").agg(
+        F.sum("n").cast("bigint").alias("n_ratings"),
+        F.count(F.lit(1)).alias("n_users"),
+        (F.sum("total") / F.sum("n")).alias("avg_rating"),
+    )
+
+
+def user_genre_affinity(ratings: DataFrame, films: DataFrame) -> DataFrame:
+    """Per user and genre: ratings of films in the genre, their share of the user's ratings of
+    catalogued films, and their mean.
+
+    A rating counts once for each distinct genre of its film; ratings of films missing from the
+    catalog count nowhere. Ratings are first reduced to one row per (user, film) with partial
+    aggregation in every map task, so only those rows meet the genre table, which has a few
+    rows per catalogued film. The per-user totals are a second aggregate of the same reduced
+    rows, joined back on the user.
+    """
+    per_pair = ratings.groupBy("user_id", "item_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")
+    )
+    genres = films.select(
+        F.col("movie_id").alias("item_id"),
+        F.explode(F.array_distinct(genre_list("genres"))).alias("genre"),
+    ).distinct()
+    catalogued = per_pair.join(films.select(F.col("movie_id").alias("item_id")).distinct(), "item_id", "left_semi")
+    per_user = catalogued.groupBy("user_id").agg(F.sum("n").alias("user_n"))
+    per_genre = (
+        per_pair.join(genres, "item_id", "inner")
+        .groupBy("user_id", "genre")
+        .agg(F.sum("n").alias("n_ratings"), F.sum("total").alias("total"))
+    )
+    return per_genre.join(per_user, "user_id", "inner").select(
+        "user_id",
+        "genre",
+        F.col("n_ratings").cast("bigint").alias("n_ratings"),
+        (F.col("n_ratings") / F.col("user_n")).alias("share"),
+        (F.col("total") / F.col("n_ratings")).alias("avg_rating"),
+    )
+
+
 def user_activity_stats(ratings: DataFrame) -> DataFrame:
     """Per user: rating rows, distinct items, mean rating, first and last rating time."""
     return ratings.groupBy("user_id").agg(

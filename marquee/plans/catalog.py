@@ -139,6 +139,16 @@ def film_title_search(spark: SparkSession, base_dir: str, text: str = DEFAULT_SE
 
 FILM_TITLE_SEARCH_SQL = "SELECT movie_id, title FROM films WHERE contains(lower(title), 'the')"
 
+def book_title_search(spark: SparkSession, base_dir: str, text: str = DEFAULT_SEARCH_TEXT) -> DataFrame:
+    """Every book whose title or original title contains ``text``, ignoring case."""
+    return cat.book_title_search(read_table(spark, base_dir, "books"), text)
+
+
+BOOK_TITLE_SEARCH_SQL = """
+SELECT book_id, title, original_title FROM books
+WHERE contains(lower(title), 'the') OR contains(lower(original_title), 'the')
+"""
+
 DEFAULT_SEARCH_TEXTS = ("the", "O'", "%", "ash", "", "zzzz-no-match", "é", "(19")
 
 

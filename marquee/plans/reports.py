@@ -124,6 +124,39 @@ GROUP BY g.genre
 """
 
 
+def film_popularity_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per film and month of rating: valid rating rows, distinct raters and mean rating.
+
+    Follows each film's audience over time; ratings without a rating time are left out.
+    """
+    return stats.film_popularity_trend(film_ratings(spark, base_dir, ["user_id", "item_id", "rating", "rated_at"]))
+
+
+FILM_POPULARITY_TREND_SQL = f"""{_VALID}
+SELECT item_id, CAST(date_trunc('month', rated_at) AS DATE) AS month, count(*) AS n_ratings,
+       count(DISTINCT user_id) AS n_users, avg(rating) AS avg_rating
+FROM valid WHERE rated_at IS NOT NULL
+GROUP BY item_id, CAST(date_trunc('month', rated_at) AS DATE)
+"""
+
+
+def user_genre_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per film user and genre: ratings in the genre, their share of the user's catalogued
+    ratings and their mean - a profile of each user's taste."""
+    return stats.user_genre_affinity(film_ratings(spark, base_dir, RATING_COLUMNS), read_table(spark, base_dir, "films"))
+
+
+USER_GENRE_AFFINITY_SQL = f"""{_VALID},
+g AS (SELECT DISTINCT movie_id, unnest({GENRE_LIST_SQL}) AS genre FROM films),
+rated AS (SELECT v.* FROM valid v WHERE v.item_id IN (SELECT movie_id FROM films)),
+totals AS (SELECT user_id, count(*) AS user_n FROM rated GROUP BY user_id)
+SELECT r.user_id, g.genre, count(*) AS n_ratings, count(*) / any_value(t.user_n) AS share,
+       avg(r.rating) AS avg_rating
+FROM rated r JOIN g ON g.movie_id = r.item_id JOIN totals t ON t.user_id = r.user_id
+GROUP BY r.user_id, g.genre
+"""
+
+
 def release_year_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per release year: distinct rated films, rating rows and mean rating."""
     return stats.release_year_rating_stats(

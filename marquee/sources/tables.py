@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.session import table_path
@@ -99,15 +98,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread ``df`` over the default parallelism when it has fewer partitions than that.
+    """Round-robin ``df`` over the default parallelism when it has fewer partitions than that.
 
-    Rows are hashed on all their columns. Unlike a round-robin repartition, this needs no
-    sort of every row before the exchange to stay deterministic when a task is retried; only
-    fully identical rows share a partition.
+    Round-robin references no column, so the optimizer still prunes the scan to the columns a
+    job uses (hashing on the columns would force every one of them to be read and shuffled).
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, *[F.col(c) for c in df.columns])
+        return df.repartition(target)
     return df
 
 

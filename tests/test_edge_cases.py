@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
@@ -208,3 +209,51 @@ def test_split_side_is_stable(spark):
     b = [r[0] for r in df.repartition(3).orderBy("user_id").select(split_side()).collect()]
     assert a[0] == a[1] and sorted(a) == sorted(b)
     assert set(r[0] for r in df.select(split_side(fraction=1.0)).collect()) == {"train"}
+
+
+def test_popularity_trend_months_and_missing_times(spark):
+    # Made-up ratings: two users in January (one rating twice), one at the first instant of
+    # February, and one row without a rating time, which belongs to no month.
+    rows = [
+        (1, 10, 4.0, dt.datetime(2020, 1, 1, 0, 0, 0)),
+        (1, 10, 2.0, dt.datetime(2020, 1, 31, 23, 59, 59)),
+        (2, 10, 3.0, dt.datetime(2020, 1, 15, 12, 0, 0)),
+        (2, 10, 5.0, dt.datetime(2020, 2, 1, 0, 0, 0)),
+        (3, 10, 1.0, None),
+    ]
+    ratings = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double, rated_at timestamp")
+    got = sorted(
+        (r.item_id, r.month, r.n_ratings, r.n_users, r.avg_rating)
+        for r in stats.film_popularity_trend(ratings).collect()
+    )
+    assert got == [(10, dt.date(2020, 1, 1), 3, 2, 3.0), (10, dt.date(2020, 2, 1), 1, 1, 5.0)]
+
+
+def test_user_genre_affinity_counts_each_genre_once(spark):
+    # Made-up catalog: film 1 lists Drama twice, film 2 has no genres, film 9 is rated but not
+    # in the catalog.
+    films = spark.createDataFrame(
+        [(1, "A (2000)", "Drama|Comedy|Drama"), (2, "B (2001)", None), (3, "C (2002)", "Comedy")],
+        "movie_id bigint, title string, genres string",
+    )
+    ratings = spark.createDataFrame(
+        [(7, 1, 4.0), (7, 1, 2.0), (7, 2, 5.0), (7, 3, 1.0), (7, 9, 5.0), (8, 9, 3.0)],
+        "user_id bigint, item_id bigint, rating double",
+    )
+    got = sorted(
+        (r.user_id, r.genre, r.n_ratings, round(r.share, 6), round(r.avg_rating, 6))
+        for r in stats.user_genre_affinity(ratings, films).collect()
+    )
+    # User 7 has four ratings of catalogued films (two of film 1, one each of films 2 and 3).
+    assert got == [(7, "Comedy", 3, 0.75, round(7 / 3, 6)), (7, "Drama", 2, 0.5, 3.0)]
+
+
+def test_book_title_search_reads_both_titles(spark):
+    # Made-up book rows: a match only in the original title, one with no original title.
+    books = spark.createDataFrame(
+        [(1, "Le Petit Prince", "The Little Prince"), (2, "Solo", None), (3, "THE END", None), (4, None, None)],
+        "book_id bigint, title string, original_title string",
+    )
+    got = sorted(r.book_id for r in catalog.book_title_search(books, "the").collect())
+    assert got == [1, 3]
+    assert sorted(r.book_id for r in catalog.book_title_search(books, "").collect()) == [1, 2, 3]
