@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.session import shared_dir
+
 
 def approx_distinct_per_item(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per item: exact ``n_ratings`` and ``approx_n_users``, an estimate of distinct raters.
@@ -95,8 +97,10 @@ def heavy_hitters(ratings: DataFrame, share: float = 0.01, capacity: int = 1000)
     summaries = ratings.select("item_id").mapInPandas(
         _misra_gries(capacity), "item_id bigint, n bigint"
     )
-    # At most capacity + 1 rows per task: kept so the total and the filter share one pass.
-    merged = summaries.groupBy("item_id").agg(F.sum("n").alias("approx_n")).persist()
+    # At most capacity + 1 rows per task. Checkpointed to the shared folder so that the total
+    # and the filter both read the one pass over the ratings, and nothing stays cached.
+    shared_dir(ratings.sparkSession)
+    merged = summaries.groupBy("item_id").agg(F.sum("n").alias("approx_n")).checkpoint(eager=True)
     total = merged.where(F.col("item_id").isNull()).select(F.sum("approx_n")).scalar()
     threshold = total * F.lit(share) - total / F.lit(capacity + 1)
     return merged.where(F.col("item_id").isNotNull() & (F.col("approx_n") >= threshold)).select(
