@@ -87,23 +87,57 @@ def with_film_records(recs: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
+def _sorted_neighbours(neighbours: int):
+    """Per task: pairs of rows at most ``neighbours`` apart in the task's sorted row order that
+    belong to the same hash table, emitted in both directions.
+
+    The last ``neighbours`` rows of each Arrow batch are carried into the next batch, so pairs
+    that straddle a batch boundary are found too, and each pair is emitted once per task.
+    """
+    import numpy as np
+    import pandas as pd
+
+    def run(batches):
+        kept_t = np.empty(0, dtype=np.int64)
+        kept_id = np.empty(0, dtype=np.int64)
+        for batch in batches:
+            t = np.concatenate([kept_t, batch["t"].to_numpy(dtype=np.int64)])
+            ids = np.concatenate([kept_id, batch["id"].to_numpy(dtype=np.int64)])
+            carried = len(kept_t)
+            left, right = [], []
+            for j in range(1, neighbours + 1):
+                # Pairs (i, i + j) whose later row is new in this batch.
+                i = np.arange(max(0, carried - j), len(ids) - j)
+                same = t[i] == t[i + j]
+                a, b = ids[i][same], ids[i + j][same]
+                left += [a, b]
+                right += [b, a]
+            if left:
+                yield pd.DataFrame({"id": np.concatenate(left), "cand": np.concatenate(right)})
+            kept_t, kept_id = t[-neighbours:], ids[-neighbours:]
+
+    return run
+
+
 def approx_similar_items(
     items: DataFrame,
     k: int = 10,
     n_tables: int = 8,
     n_bits: int = 16,
-    prefix_bits: int = 6,
     neighbours: int = 8,
     seed: int = 12345,
+    rows_per_task: int = 200_000,
 ) -> DataFrame:
     """Approximate cosine neighbours of every item by random-hyperplane hashing.
 
     Each of ``n_tables`` hash tables gives every unit vector an ``n_bits``-bit signature (one bit
     per random hyperplane: which side the vector lies on). Vectors whose signatures share a long
-    prefix point in similar directions. Within each table, items are ordered by signature inside
-    partitions of equal ``prefix_bits`` prefix, and each item takes the ``neighbours`` items just
-    before and after it as candidates - a fixed number per item and table, however many items
-    share a bucket, so no bucket ever emits all of its pairs. Candidates are then scored by exact
+    prefix point in similar directions. The (table, signature, item) rows are range-partitioned
+    and sorted, and each item takes the ``neighbours`` items just before and after it in the same
+    table as candidates - a fixed number per item and table, however many items share a
+    signature, so no bucket ever emits all of its pairs. Range partitioning on the unique
+    (table, signature, item) key splits even one very common signature over several tasks; items
+    at a task's edge find candidates on one side only. Candidates are then scored by exact
     cosine and the best ``k`` per item are kept (ties by smaller id).
     """
     import numpy as np
@@ -136,16 +170,13 @@ def approx_similar_items(
         ]
     )
     hashed = unit.select("id", F.explode(signatures).alias("h")).select(
-        "id", "h.t", "h.sig", F.shiftright("h.sig", n_bits - prefix_bits).alias("prefix")
+        "id", F.col("h.t").cast("bigint").alias("t"), F.col("h.sig").alias("sig")
     )
-    order = Window.partitionBy("t", "prefix").orderBy("sig", "id")
-    around = [F.lag("id", j).over(order) for j in range(1, neighbours + 1)] + [
-        F.lead("id", j).over(order) for j in range(1, neighbours + 1)
-    ]
+    n_tasks = max(1, -(-unit.count() * n_tables // rows_per_task))
     pairs = (
-        hashed.select("id", F.array(*around).alias("around"))
-        .select("id", F.explode("around").alias("cand"))
-        .where(F.col("cand").isNotNull())
+        hashed.repartitionByRange(n_tasks, "t", "sig", "id")
+        .sortWithinPartitions("t", "sig", "id")
+        .mapInPandas(_sorted_neighbours(neighbours), "id bigint, cand bigint")
         .distinct()
     )
     left = unit.select(F.col("id"), F.col("features").alias("a"))

@@ -84,3 +84,41 @@ def test_approximate_neighbours_are_real_and_mostly_right(spark):
         hits += r.item_id // 25 == r.similar_item_id // 25
     assert len(got) >= 0.9 * 200 * 5
     assert hits >= 0.9 * len(got)
+
+
+@pytest.mark.parametrize("sizes", [[1, 1, 1, 40], [5, 0, 7, 3, 25], [40]])
+def test_sorted_neighbours_across_batches(sizes):
+    import pandas as pd
+
+    from marquee.operators.recommend import _sorted_neighbours
+
+    rng = np.random.default_rng(3)
+    n = sum(sizes)
+    t = np.sort(rng.integers(0, 3, n))
+    ids = rng.permutation(1000)[:n]
+    batches, at = [], 0
+    for size in sizes:
+        batches.append(pd.DataFrame({"t": t[at : at + size], "id": ids[at : at + size]}))
+        at += size
+    got = pd.concat(list(_sorted_neighbours(4)(iter(batches))), ignore_index=True)
+    want = {
+        (int(ids[i]), int(ids[j]))
+        for i in range(n)
+        for j in range(n)
+        if i != j and abs(i - j) <= 4 and t[i] == t[j]
+    }
+    pairs = list(zip(got["id"].astype(int), got["cand"].astype(int)))
+    assert len(pairs) == len(set(pairs))
+    assert set(pairs) == want
+
+
+def test_approximate_neighbours_with_one_crowded_signature(spark):
+    rng = np.random.default_rng(13)
+    # A third of the items share one vector, so they share one signature in every table.
+    same = np.tile([1.0, 2.0, 3.0, 4.0], (100, 1))
+    other = rng.normal(size=(200, 4))
+    items = frame(spark, np.arange(300), np.vstack([same, other]))
+    got = approx_similar_items(items, 5, rows_per_task=200).collect()
+    crowded = [r for r in got if r.item_id < 100]
+    assert {r.item_id for r in crowded} == set(range(100))
+    assert all(r.similar_item_id < 100 and abs(r.similarity - 1.0) < 1e-9 for r in crowded)
