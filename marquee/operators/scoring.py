@@ -54,13 +54,47 @@ def preview(scored: DataFrame, n: int = 5) -> DataFrame:
     return scored.orderBy("user_id", "item_id", "rating").limit(n)
 
 
-def _block_top_k(k: int, exclude_self: bool):
-    """Per (query block, candidate block): each query's ``k`` best candidates in that block.
+def _pair_top_k(q_ids, q_feat, c_ids, c_feat, k: int, exclude_self: bool) -> pd.DataFrame | None:
+    """Each query's ``k`` best candidates of one (query block, candidate block) pair.
 
-    Scores are one matrix product per block pair. Ties are broken by smaller candidate id, and
-    every candidate tied with the k-th best score is considered before cutting, so the result is
-    exact however the candidates were split into blocks.
+    Scores are one matrix product. Ties are broken by smaller candidate id, and every candidate
+    tied with the k-th best score is considered before cutting, so the result is exact however
+    the candidates were split into blocks.
     """
+    q_ids = np.asarray(q_ids, dtype=np.int64)
+    c_ids = np.asarray(c_ids, dtype=np.int64)
+    if len(q_ids) == 0 or len(c_ids) == 0:
+        return None
+    dim = len(q_feat) // len(q_ids)
+    qm = np.asarray(q_feat, dtype=np.float64).reshape(len(q_ids), dim)
+    cm = np.asarray(c_feat, dtype=np.float64).reshape(len(c_ids), dim)
+    scores = qm @ cm.T
+    allowed = np.ones_like(scores, dtype=bool)
+    if exclude_self:
+        allowed &= q_ids[:, None] != c_ids[None, :]
+    masked = np.where(allowed, scores, -np.inf)
+    kk = min(k, len(c_ids))
+    # k-th best score per query; keep everything at or above it, then sort exactly.
+    kth = -np.partition(-masked, kk - 1, axis=1)[:, kk - 1]
+    keep = allowed & (masked >= kth[:, None])
+    rows, cols = np.nonzero(keep)
+    order = np.lexsort((c_ids[cols], -scores[rows, cols], rows))
+    rows, cols = rows[order], cols[order]
+    starts = np.searchsorted(rows, np.arange(len(q_ids)))
+    pos = np.arange(len(rows)) - starts[rows]
+    take = pos < kk
+    return pd.DataFrame(
+        {
+            "query_id": q_ids[rows[take]],
+            "rank": (pos[take] + 1).astype(np.int32),
+            "cand_id": c_ids[cols[take]],
+            "score": scores[rows[take], cols[take]],
+        }
+    )
+
+
+def _block_top_k(k: int, exclude_self: bool):
+    """Per (query block, candidate block) row: each query's ``k`` best candidates in that block."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -68,44 +102,53 @@ def _block_top_k(k: int, exclude_self: bool):
             for q_ids, q_feat, c_ids, c_feat in zip(
                 batch["q_ids"], batch["q_feats"], batch["c_ids"], batch["c_feats"]
             ):
-                q_ids = np.asarray(q_ids, dtype=np.int64)
-                c_ids = np.asarray(c_ids, dtype=np.int64)
-                if len(q_ids) == 0 or len(c_ids) == 0:
-                    continue
-                dim = len(q_feat) // len(q_ids)
-                qm = np.asarray(q_feat, dtype=np.float64).reshape(len(q_ids), dim)
-                cm = np.asarray(c_feat, dtype=np.float64).reshape(len(c_ids), dim)
-                scores = qm @ cm.T
-                allowed = np.ones_like(scores, dtype=bool)
-                if exclude_self:
-                    allowed &= q_ids[:, None] != c_ids[None, :]
-                masked = np.where(allowed, scores, -np.inf)
-                kk = min(k, len(c_ids))
-                # k-th best score per query; keep everything at or above it, then sort exactly.
-                kth = -np.partition(-masked, kk - 1, axis=1)[:, kk - 1]
-                keep = allowed & (masked >= kth[:, None])
-                rows, cols = np.nonzero(keep)
-                order = np.lexsort((c_ids[cols], -scores[rows, cols], rows))
-                rows, cols = rows[order], cols[order]
-                starts = np.searchsorted(rows, np.arange(len(q_ids)))
-                pos = np.arange(len(rows)) - starts[rows]
-                take = pos < kk
-                out.append(
-                    pd.DataFrame(
-                        {
-                            "query_id": q_ids[rows[take]],
-                            "rank": (pos[take] + 1).astype(np.int32),
-                            "cand_id": c_ids[cols[take]],
-                            "score": scores[rows[take], cols[take]],
-                        }
-                    )
-                )
+                part = _pair_top_k(q_ids, q_feat, c_ids, c_feat, k, exclude_self)
+                if part is not None:
+                    out.append(part)
             if out:
                 yield pd.concat(out, ignore_index=True)
 
     return run
 
 
+def _keep_best(frame: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` best rows per query (higher score, then smaller candidate id), ranked 1..k."""
+    frame = frame.sort_values(["query_id", "score", "cand_id"], ascending=[True, False, True])
+    pos = frame.groupby("query_id", sort=False).cumcount().to_numpy()
+    frame = frame[pos < k].copy()
+    frame["rank"] = (pos[pos < k] + 1).astype(np.int32)
+    return frame[["query_id", "rank", "cand_id", "score"]]
+
+
+def _merged_block_top_k(k: int, exclude_self: bool):
+    """Per task: each query's ``k`` best candidates over all the candidate blocks of its query
+    block, for rows that arrive grouped by query block.
+
+    The running best ``k`` per query is merged with each new block's best ``k``; the top ``k`` of
+    a union equals the top ``k`` of the parts' top ``k`` under the exact total order, so memory
+    stays at ``k`` rows per query of the current block.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, best = None, None
+        for batch in batches:
+            for qb, q_ids, q_feat, c_ids, c_feat in zip(
+                batch["qb"], batch["q_ids"], batch["q_feats"], batch["c_ids"], batch["c_feats"]
+            ):
+                if qb != current:
+                    if best is not None and len(best):
+                        yield best
+                    current, best = qb, None
+                part = _pair_top_k(q_ids, q_feat, c_ids, c_feat, k, exclude_self)
+                if part is None:
+                    continue
+                best = part if best is None else _keep_best(pd.concat([best, part], ignore_index=True), k)
+        if best is not None and len(best):
+            yield best
+
+    return run
+
+
 def _blocks(df: DataFrame, n_blocks: int, prefix: str) -> DataFrame:
     """Group factor rows into ``n_blocks`` hash blocks of ids and flattened features."""
     entries = F.collect_list(F.struct("id", F.col("features").cast("array<double>").alias("f")))
@@ -126,20 +169,25 @@ def top_k_by_dot(
     exclude_self: bool = False,
     block_rows: int = 2048,
     broadcast_limit_bytes: int = 128 * 1024 * 1024,
+    min_query_blocks: int | None = None,
 ) -> DataFrame:
     """Exact top-``k`` candidates per query vector by dot product, ties by smaller candidate id.
 
     Both inputs are ``(id, features)`` tables. Returns ``(query_id, rank, cand_id, score)`` with
     ``min(k, candidates)`` rows per query (one fewer candidate with ``exclude_self``).
 
-    Plan: both sides are cut into hash blocks of about ``block_rows`` vectors. Every query block
-    meets every candidate block through an equi-join on the candidate block number (the query
-    blocks carry the list of block numbers), one matrix product scores each block pair, and only
-    ``k`` candidates per query and block leave the task. The candidate blocks are broadcast when
-    their measured size is below ``broadcast_limit_bytes``; otherwise they are shuffled to the
-    query blocks. With several candidate blocks a per-query window keeps the best ``k`` of at
-    most ``k`` times the block count rows. No query row is ever paired with every candidate row
-    outside a block's matrix product.
+    Plan: both sides are cut into hash blocks of about ``block_rows`` vectors, and every query
+    block meets every candidate block through an equi-join on the candidate block number (the
+    query blocks carry the list of block numbers). One matrix product scores each block pair.
+    No query row is ever paired with every candidate row outside a block's matrix product.
+
+    * Candidates broadcast (measured size below ``broadcast_limit_bytes``) and at least
+      ``min_query_blocks`` query blocks (default: the session's parallelism, enough to keep the
+      cluster busy): the pairs of one query block stay together in the query block's task, which
+      keeps a running best ``k`` per query. Nothing is shuffled after the query blocks are built.
+    * Otherwise the block pairs are spread over tasks by (query block, candidate block), each
+      task keeps ``k`` per query and pair, and a per-query window keeps the best ``k`` of at most
+      ``k`` times the candidate block count rows.
     """
     n_cand = candidates.count()
     n_query = queries.count()
@@ -153,7 +201,15 @@ def top_k_by_dot(
     query_blocks = _blocks(queries, n_qb, "q").withColumn(
         "cb", F.explode(F.sequence(F.lit(0), F.lit(n_cb - 1)).cast("array<bigint>"))
     )
-    if n_cand * (dim * 8 + 16) <= broadcast_limit_bytes:
+    broadcastable = n_cand * (dim * 8 + 16) <= broadcast_limit_bytes
+    enough_blocks = n_qb >= (min_query_blocks or spark.sparkContext.defaultParallelism)
+    if broadcastable and enough_blocks:
+        # A broadcast join keeps each query block's rows together and in order in its task.
+        pairs = query_blocks.join(F.broadcast(cand_blocks), "cb")
+        return pairs.select("qb", "q_ids", "q_feats", "c_ids", "c_feats").mapInPandas(
+            _merged_block_top_k(k, exclude_self), TOP_K_SCHEMA
+        )
+    if broadcastable:
         cand_blocks = F.broadcast(cand_blocks)
     pairs = query_blocks.join(cand_blocks, "cb").repartition(n_qb * n_cb, "qb", "cb")
     scored = pairs.select("q_ids", "q_feats", "c_ids", "c_feats").mapInPandas(

@@ -25,14 +25,22 @@ def frame(spark, ids, vectors):
     )
 
 
+@pytest.mark.parametrize("merged", [False, True], ids=["spread", "merged"])
 @pytest.mark.parametrize("block_rows", [3, 7, 1000])
-def test_top_k_matches_brute_force_with_ties(spark, block_rows):
+def test_top_k_matches_brute_force_with_ties(spark, block_rows, merged):
     rng = np.random.default_rng(7)
     # Coarse values (multiples of 1/4) so many scores tie exactly.
     q = rng.integers(-2, 3, size=(23, 3)) / 4.0
     c = rng.integers(-2, 3, size=(31, 3)) / 4.0
     q_ids, c_ids = np.arange(100, 123), rng.permutation(np.arange(500, 531))
-    got = top_k_by_dot(frame(spark, q_ids, q), frame(spark, c_ids, c), 5, block_rows=block_rows).collect()
+    # min_query_blocks=1 always takes the merged path; a huge value never does.
+    got = top_k_by_dot(
+        frame(spark, q_ids, q).repartition(3),
+        frame(spark, c_ids, c),
+        5,
+        block_rows=block_rows,
+        min_query_blocks=1 if merged else 10**9,
+    ).collect()
     want = brute_top_k(q_ids, q, c_ids, c, 5)
     by_query = {}
     for r in got:
