@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import after_marker, extract_between
 from marquee.operators.catalog import DEFAULT_PAGE_PREFIX, resolve_links, typed_films
+from marquee.session import shared_dir
 
 
 @dataclass(frozen=True)
@@ -55,20 +56,64 @@ def is_good_fetch() -> Column:
     return (F.col("status") == 200) & F.col("html").isNotNull()
 
 
-def latest_page_fields(pages: DataFrame, markers: PageMarkers = PageMarkers()) -> DataFrame:
+def _winner_of_tied_urls(
+    good: DataFrame, tied: DataFrame, markers: PageMarkers, broadcast_rows: int
+) -> DataFrame | None:
+    """Fields of the greatest page at the latest instant, for urls holding several different
+    pages at that instant. Only those urls' pages are compared (and shuffled) by their text; the
+    url list is broadcast when its counted size is within ``broadcast_rows``."""
+    n_tied = tied.count()
+    if n_tied == 0:
+        return None
+    keys = tied.select("url", F.col("latest").alias("fetched_at"))
+    if n_tied <= broadcast_rows:
+        keys = F.broadcast(keys)
+    pages = good.join(keys, ["url", "fetched_at"], "left_semi")
+    winners = pages.groupBy("url").agg(F.max(F.struct("fetched_at", "html")).alias("page"))
+    return winners.select(
+        "url", F.col("page.fetched_at").alias("fetched_at"), *page_fields(F.col("page.html"), markers)
+    )
+
+
+def latest_page_fields(
+    pages: DataFrame, markers: PageMarkers = PageMarkers(), broadcast_rows: int = 200_000
+) -> DataFrame:
     """One row per url with a good fetch: its latest page's fields.
 
     The latest page has the greatest ``fetched_at``; among pages fetched at the same instant the
-    greatest html wins. The choice is a grouped ``max`` over ``(fetched_at, html)``, so each map
-    task keeps only its own latest page per url before the shuffle, and the fields are cut from
-    that single winning page afterwards.
+    greatest html wins. Page text is wide, so the fields are cut where each page is stored and
+    only they travel: per url, a grouped ``max`` over ``(fetched_at, fields)`` (partially
+    aggregated in every map task) gives the latest page's fields, and the greatest and smallest
+    SHA-256 digest of the pages at that instant show whether it held more than one distinct page.
+    Only for such urls - normally none - are the pages at that instant compared by their text in
+    a second pass. The per-url table is checkpointed to the shared folder, so the pages are read
+    once when there is no such tie.
     """
-    winners = (
-        pages.where(is_good_fetch())
-        .groupBy("url")
-        .agg(F.max(F.struct("fetched_at", "html")).alias("page"))
+    shared_dir(pages.sparkSession)
+    good = pages.where(is_good_fetch())
+    digest = F.sha2("html", 256)
+    cut = good.select("url", "fetched_at", digest.alias("h"), *page_fields("html", markers))
+    micros = F.unix_micros("fetched_at")
+    per_url = (
+        cut.groupBy("url")
+        .agg(
+            F.max(F.struct("fetched_at", *FIELD_COLUMNS)).alias("best"),
+            F.max(F.struct(micros.alias("t"), F.col("h"))).alias("hi"),
+            F.min(F.struct((-micros).alias("t"), F.col("h"))).alias("lo"),
+        )
+        .select(
+            "url",
+            F.col("best.fetched_at").alias("latest"),
+            (F.col("hi.h") != F.col("lo.h")).alias("tied"),
+            *[F.col(f"best.{c}").alias(c) for c in FIELD_COLUMNS],
+        )
+        .checkpoint(eager=True)
+    )
+    result = per_url.where(~F.col("tied")).select(
+        "url", F.col("latest").alias("fetched_at"), *FIELD_COLUMNS
     )
-    return winners.select("url", F.col("page.fetched_at").alias("fetched_at"), *page_fields(F.col("page.html"), markers))
+    tied = _winner_of_tied_urls(good, per_url.where(F.col("tied")), markers, broadcast_rows)
+    return result if tied is None else result.unionByName(tied)
 
 
 def fetch_history(pages: DataFrame) -> DataFrame:

@@ -257,3 +257,28 @@ def test_book_title_search_reads_both_titles(spark):
     got = sorted(r.book_id for r in catalog.book_title_search(books, "the").collect())
     assert got == [1, 3]
     assert sorted(r.book_id for r in catalog.book_title_search(books, "").collect()) == [1, 2, 3]
+
+
+@pytest.mark.parametrize("broadcast_rows", [200_000, 0], ids=["broadcast", "shuffled"])
+def test_latest_page_at_tied_instants(spark, broadcast_rows):
+    # Made-up stored fetches. a: two different pages at the latest instant, the greater html wins.
+    # b: the same page stored twice at the latest instant. c: a newer failed fetch is ignored and an
+    # older page with greater html loses to the latest good one. d: no good fetch at all.
+    t1, t2 = dt.datetime(2021, 1, 1), dt.datetime(2021, 1, 2)
+    rows = [
+        ("a", t2, 200, "<span itemprop=\"ratingValue\">7.1</span>"),
+        ("a", t2, 200, "<span itemprop=\"ratingValue\">9.9</span>"),
+        ("a", t1, 200, "<span itemprop=\"ratingValue\">zzz</span>"),
+        ("b", t2, 200, "Directed by Ann Lee."),
+        ("b", t2, 200, "Directed by Ann Lee."),
+        ("c", t1, 200, "Directed by Bo."),
+        ("c", t1 - dt.timedelta(days=1), 200, "Directed by Zed."),
+        ("c", t2, 500, "Directed by Cy."),
+        ("d", t2, 404, None),
+    ]
+    pages_df = spark.createDataFrame(rows, "url string, fetched_at timestamp, status int, html string")
+    got = {
+        r.url: (r.fetched_at, r.user_rating, r.director)
+        for r in pages.latest_page_fields(pages_df, broadcast_rows=broadcast_rows).collect()
+    }
+    assert got == {"a": (t2, "9.9", None), "b": (t2, None, "Ann Lee"), "c": (t1, None, "Bo")}
