@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import first_field
 from marquee.operators import requests as rq
-from marquee.operators.pages import is_good_fetch, page_fields
+from marquee.operators.pages import latest_page_fields
 from marquee.operators.ratings import TYPED_COLUMNS, classify_film_ratings, latest_ratings
 from marquee.session import fresh_dir, shared_dir
 from marquee.sources.tables import SCHEMAS
@@ -317,12 +317,8 @@ def stream_page_field_upsert(
     state = {"exists": False}
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        latest = (
-            batch.where(is_good_fetch())
-            .groupBy("url")
-            .agg(F.max(F.struct("fetched_at", "html")).alias("p"))
-            .select("url", F.col("p.fetched_at").alias("fetched_at"), *page_fields(F.col("p.html")))
-        )
+        # Fields are cut where the pages are; page text is compared only for tied instants.
+        latest = latest_page_fields(batch)
         if not state["exists"]:
             path = spark._jvm.org.apache.hadoop.fs.Path(table)
             state["exists"] = path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
@@ -367,7 +363,7 @@ def stream_new_user_recommendations(
     """Answer rating requests as they arrive: each micro-batch of requests triggers one refit on
     the stored film training split plus every request rating received so far, and stores the
     top-``k`` films with full records for the users of that batch."""
-    from marquee.operators.pages import film_details, latest_page_fields
+    from marquee.operators.pages import film_details
     from marquee.operators.recommend import recommend_items, with_film_records
     from marquee.plans.common import RATING_COLUMNS, film_ratings
     from marquee.plans.recommend import fit_and_store, store_split
