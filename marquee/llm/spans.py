@@ -69,10 +69,11 @@ def written(spans: Column) -> Column:
 def span_report(found: DataFrame, rule_kinds: Sequence[str]) -> DataFrame:
     """Per document: the number of rule-found spans of each kind, their digest, and all spans."""
     by_rule = F.filter("spans", lambda s: s.by_rule)
-    counts = [
-        F.size(F.filter(by_rule, lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}")
-        for kind in rule_kinds
-    ]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_rule, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in rule_kinds]
     return found.select(
         "doc_id", *counts, F.sha2(written(by_rule), 256).alias("base_sha256"), written(F.col("spans")).alias("spans")
     )
