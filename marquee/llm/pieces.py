@@ -39,7 +39,7 @@ class Vocabulary(dict):
     As a mapping it gives the ids of a chunk of text, and remembers up to ``most_chunks`` of them.
     """
 
-    def __init__(self, model_file: str, most_chunks: int = 400_000) -> None:
+    def __init__(self, model_file: str, most_chunks: int = 800_000) -> None:
         super().__init__()
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
@@ -80,12 +80,12 @@ def encode_stream(text: str, vocab: Vocabulary) -> Iterator[int]:
     ``scores[i]`` is the best score up to ``base + i`` and ``backs[i]`` the length of the piece that
     ends there. Of equal scores the longer piece wins.
     """
-    score_of, longest, worst, size = vocab.beginnings.get, vocab.longest, vocab.worst, len(text)
+    pieces, score_of, longest, worst, size = vocab.pieces, vocab.beginnings.get, vocab.longest, vocab.worst, len(text)
     base, scores, backs = 0, [0.0, *[float("-inf")] * longest], [1] * (longest + 1)
     for start in range(size):
         at = start - base
         here = scores[at]
-        if here + worst > scores[at + 1]:
+        if text[start] not in pieces and here + worst > scores[at + 1]:
             scores[at + 1], backs[at + 1] = here + worst, 1
         for end in range(start + 1, min(start + longest, size) + 1):
             score = score_of(text[start:end])
