@@ -1,10 +1,11 @@
 """Exact duplicate removal by sorting documents on their normalised content.
 
-Sampled splitters range-partition the rows by content, each partition is sorted so that equal
-contents lie next to each other, and an aggregate over the sorted rows compares neighbours in
-full. Rows also carry a salt, the second sort key: splitters may then fall inside a large group
-of copies, so the group is spread over several tasks, and only one short summary per part meets
-in the final merge.
+Sampled splitters range-partition the rows by how their content begins and by its hash, each
+partition is sorted so that equal contents lie next to each other, and an aggregate over the sorted
+rows compares neighbours in full. Splitters are short, so their sample stays small however long the
+documents are. Rows also carry a salt, the last sort key: splitters may then fall inside a large
+group of copies, so the group is spread over several tasks, and only one short summary per part
+meets in the final merge.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.tables import read_documents
 
+BEGINNING = 32
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 # The row that stays for every document, as DuckDB SQL over a view ``documents``.
@@ -54,10 +56,12 @@ def exact_duplicates(docs: DataFrame, salts: int = 32) -> DataFrame:
         content.alias("content"),
         F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt"),
     )
+    rows = rows.select("*", F.substring("content", 1, BEGINNING).alias("beginning"), F.xxhash64("content").alias("hash"))
+    keys = ["beginning", "hash", "salt"]
     best = F.struct((-F.col("chars")).alias("shorter_by"), "doc_id")
     parts = (
-        rows.repartitionByRange("content", "salt")
-        .groupBy("content", "salt")
+        rows.repartitionByRange(*keys)
+        .groupBy(*keys, "content")
         .agg(F.min(best).alias("best"), F.count(F.lit(1)).alias("n"))
         .select(F.sha2("content", 256).alias("text_sha256"), "best", "n")
     )
@@ -65,7 +69,7 @@ def exact_duplicates(docs: DataFrame, salts: int = 32) -> DataFrame:
         F.min("best").alias("best"), F.sum("n").alias("group_size")
     )
     keyed = docs.select("doc_id", F.sha2(content, 256).alias("text_sha256"))
-    return keyed.join(groups, "text_sha256").select(
+    return keyed.join(groups, "text_sha256", "left").select(
         "doc_id",
         F.col("best.doc_id").alias("keep_id"),
         "group_size",
