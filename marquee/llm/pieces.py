@@ -10,6 +10,7 @@ itself uses for a space, which is why decoding restores every text exactly.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from collections.abc import Iterator
@@ -39,7 +40,7 @@ class Vocabulary(dict):
     As a mapping it gives the ids of a chunk of text, and remembers up to ``most_chunks`` of them.
     """
 
-    def __init__(self, model_file: str, most_chunks: int = 800_000) -> None:
+    def __init__(self, model_file: str, most_chunks: int = 600_000) -> None:
         super().__init__()
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
@@ -81,27 +82,32 @@ def encode_stream(text: str, vocab: Vocabulary) -> Iterator[int]:
     ends there. Of equal scores the longer piece wins.
     """
     pieces, score_of, longest, worst, size = vocab.pieces, vocab.beginnings.get, vocab.longest, vocab.worst, len(text)
-    base, scores, backs = 0, [0.0, *[float("-inf")] * longest], [1] * (longest + 1)
+    far, room = 4 * longest, [float("-inf")] * longest
+    base, scores = 0, [0.0, *[float("-inf")] * (min(size, far) + longest)]
+    backs = [1] * len(scores)
     for start in range(size):
         at = start - base
         here = scores[at]
         if text[start] not in pieces and here + worst > scores[at + 1]:
-            scores[at + 1], backs[at + 1] = here + worst, 1
-        for end in range(start + 1, min(start + longest, size) + 1):
+            scores[at + 1] = here + worst
+            backs[at + 1] = 1
+        stop = start + longest
+        for end in range(start + 1, (stop if stop < size else size) + 1):
             score = score_of(text[start:end])
             if score is None:
                 break
             if here + score > scores[end - base]:
-                scores[end - base], backs[end - base] = here + score, end - start
-        scores.append(float("-inf"))
-        backs.append(1)
-        if at >= 4 * longest:
+                scores[end - base] = here + score
+                backs[end - base] = end - start
+        if at >= far:
             # Positions up to the next one are final; a later piece starts from it or beyond.
             meeting = common_boundary(backs, at + 1, longest)
-            if meeting:
-                yield from path_ids(text, base, backs[: meeting + 1], vocab)
-                base, scores, backs = base + meeting, scores[meeting:], backs[meeting:]
-    yield from path_ids(text, base, backs[: size - base + 1], vocab)
+            yield from path_ids(text, base, meeting, backs, vocab)
+            base, scores, backs = base + meeting, scores[meeting:], backs[meeting:]
+            while len(scores) <= far + longest + 1 or len(scores) <= start + 1 - base + longest:
+                scores += room
+                backs += [1] * longest
+    yield from path_ids(text, base, size - base, backs, vocab)
 
 
 def common_boundary(backs: list[int], final: int, longest: int) -> int:
@@ -115,18 +121,18 @@ def common_boundary(backs: list[int], final: int, longest: int) -> int:
     return ends.pop()
 
 
-def path_ids(text: str, base: int, backs: list[int], vocab: Vocabulary) -> Iterator[int]:
-    """Ids of the pieces on the path to the last position."""
-    ends, at = [], len(backs) - 1
-    while at:
-        ends.append(at)
-        at -= backs[at]
-    for end in reversed(ends):
-        part = text[base + end - backs[end] : base + end]
-        if part in vocab.pieces:
-            yield vocab.pieces[part][0]
+def path_ids(text: str, base: int, end: int, backs: list[int], vocab: Vocabulary) -> list[int]:
+    """Ids of the pieces on the path to position ``end``."""
+    ids = []
+    while end:
+        start = end - backs[end]
+        piece = vocab.pieces.get(text[base + start : base + end])
+        if piece:
+            ids.append(piece[0])
         else:
-            yield from map(vocab.bytes.__getitem__, part.encode())
+            ids += [vocab.bytes[b] for b in reversed(text[base + start : base + end].encode())]
+        end = start
+    return ids[::-1]
 
 
 def encode(text: str, vocab: Vocabulary) -> list[int]:
@@ -171,9 +177,25 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
 
 
 def token_report(docs: DataFrame, model_file: str) -> DataFrame:
-    """Every document's ``ids`` and ``n_tokens``, with the digest of the text decoded from them."""
-    decoded = decode_documents(encode_documents(docs, model_file), model_file)
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.sha2("text", 256).alias("text_sha256"))
+    """Every document's ``n_tokens`` and ``ids``, with the digest of the text decoded from them.
+
+    The same as encoding and then decoding all documents, in one pass.
+    """
+
+    def batches(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocab = vocabulary(model_file)
+        for table in tables:
+            ids = [encode(text or "", vocab) for text in table.column(1).to_pylist()]
+            columns = [
+                table.column(0),
+                pa.array(map(len, ids), pa.int64()),
+                pa.array(ids, pa.list_(pa.int32())),
+                pa.array([hashlib.sha256(decode(i, vocab).encode()).hexdigest() for i in ids], pa.string()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids", "text_sha256"])
+
+    cut = docs.select(F.col("doc_id").cast("long"), "text")
+    return cut.mapInArrow(batches, "doc_id long, n_tokens long, ids array<int>, text_sha256 string")
 
 
 def default_model() -> str:
