@@ -93,6 +93,8 @@ class RunIndex:
 def repeated_starts(texts: list[bytes], length: int) -> list[np.ndarray]:
     """For each text, where strings of ``length`` bytes start that occur more than once in all."""
     whole = bytes([SEPARATOR]).join(texts)
+    if not whole:
+        return [np.empty(0, dtype=np.int64) for _ in texts]
     long_enough = RunIndex.build(whole).matching_statistics() >= length
     found, start = [], 0
     for text in texts:
