@@ -28,9 +28,8 @@ def fit_als(
     """Fit ALS on ``(user_id, item_id, rating)`` rows; ids must fit 32-bit integers.
 
     ``num_blocks`` sets both user and item blocks. By default it grows with the data - about one
-    block per ``RATINGS_PER_BLOCK`` ratings, at least 2 and at most the session's default
-    parallelism - since every extra block adds messages to each iteration while too few blocks
-    leave cores idle. Factors depend slightly on the block count.
+    block per ``RATINGS_PER_BLOCK`` ratings, at least 2 - so blocks stay small however large the
+    data is. Factors depend slightly on the block count, and the count on the data alone.
     """
     blocks = num_blocks or default_blocks(ratings)
     als = ALS(
@@ -59,10 +58,8 @@ RATINGS_PER_BLOCK = 1_000_000
 
 
 def default_blocks(ratings: DataFrame) -> int:
-    """Block count for ALS: one per million ratings, between 2 and the default parallelism."""
-    parallelism = max(2, ratings.sparkSession.sparkContext.defaultParallelism)
-    n = ratings.count()
-    return int(min(parallelism, max(2, -(-n // RATINGS_PER_BLOCK))))
+    """Block count for ALS: one per million ratings, at least 2."""
+    return max(2, -(-ratings.count() // RATINGS_PER_BLOCK))
 
 
 def user_factors(model: ALSModel) -> DataFrame:

@@ -8,6 +8,7 @@ large the input or however skewed its keys.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -86,14 +87,16 @@ def _misra_gries(capacity: int):
     return run
 
 
-def heavy_hitters(ratings: DataFrame, share: float = 0.01, capacity: int = 1000) -> DataFrame:
+def heavy_hitters(ratings: DataFrame, share: float = 0.01, capacity: int | None = None) -> DataFrame:
     """Items holding at least ``share`` of all rows, found in one bounded-memory pass.
 
     Per-task summaries are summed per item, so an item's ``approx_n`` undercounts its true count
     by at most ``N / (capacity + 1)`` and never overcounts. An item is reported when
     ``approx_n >= share * N - N / (capacity + 1)``: every item with ``share * N`` rows is
-    reported, and none with fewer than ``share * N - N / (capacity + 1)``.
+    reported, and none with fewer than ``share * N - N / (capacity + 1)``. By default the capacity
+    follows the share, so that this margin is at most a tenth of ``share * N``.
     """
+    capacity = capacity or max(1000, math.ceil(10 / share))
     summaries = ratings.select("item_id").mapInPandas(
         _misra_gries(capacity), "item_id bigint, n bigint"
     )

@@ -210,11 +210,10 @@ def user_activity_stats(ratings: DataFrame) -> DataFrame:
 def rating_histogram(ratings: DataFrame) -> DataFrame:
     """Rows per rating value and their share of all rows.
 
-    The total comes from a scalar subquery over the same ratings, so no row ever has to meet
-    every other row; out-of-range values keep their own rows.
+    The total is summed over the few counted rows, so the ratings are read once.
     """
     counts = ratings.groupBy("rating").agg(F.count(F.lit(1)).alias("n"))
-    total = ratings.select(F.count(F.lit(1))).scalar()
+    total = F.sum("n").over(Window.partitionBy(F.lit(0)))
     return counts.select("rating", "n", (F.col("n") / total).alias("share"))
 
 

@@ -44,3 +44,13 @@ def fresh_dir(spark: SparkSession, name: str, parent: str | None = None) -> str:
 def table_path(base_dir: str, name: str) -> str:
     """Path of a stored input table ``name`` below ``base_dir`` (one Parquet file or folder)."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
+
+
+def folder_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]] | None:
+    """Name, size and change time of what lies in folder ``path``, or None when it is no folder."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(location) or not store.getFileStatus(location).isDirectory():
+        return None
+    found = store.listStatus(location)
+    return sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in found)

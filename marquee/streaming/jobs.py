@@ -24,7 +24,7 @@ from marquee.functions.text import first_field
 from marquee.operators import requests as rq
 from marquee.operators.pages import latest_page_fields
 from marquee.operators.ratings import TYPED_COLUMNS, classify_film_ratings, latest_ratings
-from marquee.session import fresh_dir, shared_dir
+from marquee.session import folder_files, fresh_dir, shared_dir, table_path
 from marquee.sources.tables import SCHEMAS
 from marquee.sources.upsert import merge_keyed, read_keyed, write_keyed
 
@@ -40,17 +40,25 @@ def table_stream(
 ) -> DataFrame:
     """The files of table ``name`` under ``base_dir`` as a stream with the table's fixed schema.
 
-    ``files`` is a file-name pattern (default: the table's own file, ``<name>.parquet``); an
-    arrival folder of many files would use ``*.parquet``.
+    The table is ``<name>.parquet``, one file or a folder of part files. ``files`` is a file-name
+    pattern for tables that arrive as many files in ``base_dir`` itself.
     """
+    path, pattern = _table_files(spark, base_dir, name, files)
     reader = (
         spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", files or f"{name}.parquet")
+        .option("pathGlobFilter", pattern)
         .option("latestFirst", "false")
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base_dir)
+    return reader.parquet(path)
+
+
+def _table_files(spark: SparkSession, base_dir: str, name: str, files: str | None) -> tuple[str, str]:
+    """The folder that holds a table's files, and the pattern of their names."""
+    if files is None and folder_files(spark, table_path(base_dir, name)) is not None:
+        return table_path(base_dir, name), "*"
+    return base_dir, files or f"{name}.parquet"
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -180,7 +188,8 @@ def stream_daily_rating_counts(
     Rows that arrive more than ``max_delay_days`` after they were rated are dropped and counted
     (an observed metric of the query). The watermark on the rating time trails the latest rating
     by the same delay, so a day is emitted, exactly once, when input has moved ``max_delay_days``
-    past its end. Distinct raters come from a first aggregation by (day, user) chained into the
+    past its end; only such days go to the sink. The returned rows also hold the days that are still
+    open when the input ends, counted from the input itself. Distinct raters come from a first aggregation by (day, user) chained into the
     per-day aggregation, both keyed and partially aggregated, with no per-day set of users.
     """
     out = _out(spark, out_dir, "stream_daily_rating_counts")
@@ -213,7 +222,17 @@ def stream_daily_rating_counts(
         result.writeStream.outputMode("append").format("parquet").option("path", f"{out}/days"),
         f"{out}/checkpoint",
     )
-    return spark.read.parquet(f"{out}/days")
+    final = spark.read.schema(result.schema).parquet(f"{out}/days")
+    path, pattern = _table_files(spark, base_dir, "film_ratings", files)
+    stored = spark.read.schema(SCHEMAS["film_ratings"]).option("pathGlobFilter", pattern).parquet(path)
+    rows = classify_film_ratings(stored).where(F.col("reason").isNull() & on_time)
+    day = F.date_from_unix_date(F.floor(F.unix_micros("rated_at") / F.lit(86_400_000_000)).cast("int"))
+    every = rows.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("n_ratings"),
+        F.count_distinct("user_id").alias("n_users"),
+        (F.sum("rating") / F.count(F.lit(1))).alias("avg_rating"),
+    )
+    return final.unionByName(every.join(final.select("day"), "day", "left_anti"))
 
 
 def stream_upsert_latest_ratings(
