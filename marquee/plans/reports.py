@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators import approx, stats
 from marquee.operators.ratings import duplicate_pairs, orphan_ratings
@@ -22,7 +23,7 @@ from marquee.plans.common import (
     book_ratings,
     film_ratings,
 )
-from marquee.sources.tables import read_table
+from marquee.sources.tables import read_table, read_text_lines
 
 _VALID = f"WITH valid AS ({VALID_FILM_RATINGS_SQL})"
 
@@ -289,3 +290,18 @@ def approx_ratings_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.approx_summary(film_ratings(spark, base_dir, RATING_COLUMNS), "film").unionByName(
         approx.approx_summary(book_ratings(spark, base_dir), "book")
     )
+
+
+def text_file_line_counts(
+    spark: SparkSession, film_path: str, script_path: str, keywords: Sequence[str] = DEFAULT_KEYWORDS
+) -> DataFrame:
+    """The counts of ``film_year_counts`` and ``script_keyword_counts`` over plain text files.
+
+    A line ends at a line feed, a carriage return or both. Columns: ``source`` (``year`` or
+    ``keyword``), ``label`` and ``n``.
+    """
+    years = stats.year_counts(read_text_lines(spark, film_path))
+    words = stats.keyword_line_counts(read_text_lines(spark, script_path), keywords)
+    return years.select(F.lit("year").alias("source"), F.col("year").alias("label"), "n").union(
+        words.select(F.lit("keyword"), "keyword", "n_lines")
+    )

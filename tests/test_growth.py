@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marquee.operators.approx import heavy_hitters
 from marquee.operators.requests import parsed_request_ratings, rejected_request_input, request_entries
 from marquee.plans import tuning
-from marquee.plans.reports import film_year_counts
+from marquee.plans.reports import film_year_counts, text_file_line_counts
 from marquee.streaming import jobs
 
 
@@ -73,3 +73,13 @@ def test_bodies_that_are_not_one_json_object_are_set_aside(spark):
     entries = request_entries(requests)
     assert rows(parsed_request_ratings(entries).select("user_id", "item_id", "rating")) == [(0, 1, 5.0), (0, 2, 3.0)]
     assert rows(rejected_request_input(entries).where("reason = 'body'").select("user_id")) == [(i,) for i in range(1, 8)]
+
+
+def test_text_files_count_lines_at_every_kind_of_line_end(spark, scratch_dir):
+    with open(f"{scratch_dir}/films.txt", "w", newline="") as films:
+        films.write("1990,A\n1990,B\r1991\r\n\n,x\n")
+    with open(f"{scratch_dir}/script.txt", "w", newline="") as script:
+        script.write("tony and tony\nTONY\rstony\n")
+    found = text_file_line_counts(spark, f"{scratch_dir}/films.txt", f"{scratch_dir}/script.txt", ["tony", "thanos"])
+    expected = [("keyword", "thanos", 0), ("keyword", "tony", 2), ("year", "", 2), ("year", "1990", 2), ("year", "1991", 1)]
+    assert rows(found) == expected
