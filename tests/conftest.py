@@ -18,6 +18,7 @@ TABLES = [
     "rating_requests",
     "film_lines",
     "script_lines",
+    "documents",
 ]
 
 
