@@ -1,6 +1,6 @@
 """Approximate statistics with stated error bounds, for tables too large to count exactly.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), quantiles use Spark's
+Distinct counts use HyperLogLog sketches, quantiles use Spark's
 Greenwald-Khanna style ``percentile_approx``, and heavy hitters use mergeable Misra-Gries
 summaries: each task keeps at most ``capacity`` counters, so memory per task is fixed however
 large the input or however skewed its keys.
@@ -19,14 +19,16 @@ from pyspark.sql import functions as F
 from marquee.session import shared_dir
 
 
-def approx_distinct_per_item(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_per_item(ratings: DataFrame, lg_size: int = 14) -> DataFrame:
     """Per item: exact ``n_ratings`` and ``approx_n_users``, an estimate of distinct raters.
 
+    Each item has a sketch of at most ``2 ** lg_size`` small counters, for a standard error of about
+    ``0.83 / sqrt(2 ** lg_size)``; sketches of items with few raters stay as small as their raters.
     The estimate is capped at the row count, which can only bring it closer to the truth.
     """
     return ratings.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("n_ratings"),
-        F.approx_count_distinct("user_id", rsd).alias("approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_size)).alias("approx"),
     ).select("item_id", "n_ratings", F.least("approx", "n_ratings").alias("approx_n_users"))
 
 

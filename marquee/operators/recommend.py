@@ -132,11 +132,11 @@ def approx_similar_items(
 
     Each of ``n_tables`` hash tables gives every unit vector an ``n_bits``-bit signature (one bit
     per random hyperplane: which side the vector lies on). Vectors whose signatures share a long
-    prefix point in similar directions. The (table, signature, item) rows are range-partitioned
-    and sorted, and each item takes the ``neighbours`` items just before and after it in the same
+    prefix point in similar directions. Within a signature, items are ordered by one more random
+    projection, so neighbours stay alike however many items share it. The rows are range-partitioned
+    and sorted in that order, and each item takes the ``neighbours`` items just before and after it in the same
     table as candidates - a fixed number per item and table, however many items share a
-    signature, so no bucket ever emits all of its pairs. Range partitioning on the unique
-    (table, signature, item) key splits even one very common signature over several tasks; items
+    signature, so no bucket ever emits all of its pairs. Range partitioning on a unique key splits even one very common signature over several tasks; items
     at a task's edge find candidates on one side only. Candidates are then scored by exact
     cosine and the best ``k`` per item are kept (ties by smaller id).
     """
@@ -149,33 +149,34 @@ def approx_similar_items(
             [], "item_id bigint, rank int, similar_item_id bigint, similarity double"
         )
     dim = dim[0]
-    planes = np.random.default_rng(seed).standard_normal((n_tables, n_bits, dim))
+    planes = np.random.default_rng(seed).standard_normal((n_tables, n_bits + 1, dim))
 
-    def side(plane) -> F.Column:
+    def projection(plane) -> F.Column:
         products = F.zip_with(
             F.col("features"), F.array(*[F.lit(float(x)) for x in plane]), lambda a, b: a * b
         )
-        return F.aggregate(products, F.lit(0.0), lambda acc, x: acc + x) >= 0
+        return F.aggregate(products, F.lit(0.0), lambda acc, x: acc + x)
 
     signatures = F.array(
         *[
             F.struct(
                 F.lit(t).alias("t"),
                 sum(
-                    (F.when(side(planes[t, b]), F.lit(1 << (n_bits - 1 - b))).otherwise(F.lit(0)))
+                    (F.when(projection(planes[t, b]) >= 0, F.lit(1 << (n_bits - 1 - b))).otherwise(F.lit(0)))
                     for b in range(n_bits)
                 ).alias("sig"),
+                projection(planes[t, n_bits]).alias("along"),
             )
             for t in range(n_tables)
         ]
     )
     hashed = unit.select("id", F.explode(signatures).alias("h")).select(
-        "id", F.col("h.t").cast("bigint").alias("t"), F.col("h.sig").alias("sig")
+        "id", F.col("h.t").cast("bigint").alias("t"), "h.sig", "h.along"
     )
     n_tasks = max(1, -(-unit.count() * n_tables // rows_per_task))
     pairs = (
-        hashed.repartitionByRange(n_tasks, "t", "sig", "id")
-        .sortWithinPartitions("t", "sig", "id")
+        hashed.repartitionByRange(n_tasks, "t", "sig", "along", "id")
+        .sortWithinPartitions("t", "sig", "along", "id")
         .mapInPandas(_sorted_neighbours(neighbours), "id bigint, cand bigint")
         .distinct()
     )

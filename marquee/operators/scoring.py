@@ -93,24 +93,6 @@ def _pair_top_k(q_ids, q_feat, c_ids, c_feat, k: int, exclude_self: bool) -> pd.
     )
 
 
-def _block_top_k(k: int, exclude_self: bool):
-    """Per (query block, candidate block) row: each query's ``k`` best candidates in that block."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for q_ids, q_feat, c_ids, c_feat in zip(
-                batch["q_ids"], batch["q_feats"], batch["c_ids"], batch["c_feats"]
-            ):
-                part = _pair_top_k(q_ids, q_feat, c_ids, c_feat, k, exclude_self)
-                if part is not None:
-                    out.append(part)
-            if out:
-                yield pd.concat(out, ignore_index=True)
-
-    return run
-
-
 def _keep_best(frame: pd.DataFrame, k: int) -> pd.DataFrame:
     """The ``k`` best rows per query (higher score, then smaller candidate id), ranked 1..k."""
     frame = frame.sort_values(["query_id", "score", "cand_id"], ascending=[True, False, True])
@@ -149,6 +131,52 @@ def _merged_block_top_k(k: int, exclude_self: bool):
     return run
 
 
+def _streamed_top_k(k: int, exclude_self: bool, block_rows: int):
+    """Per task: each query's ``k`` best candidates, for rows sorted so that a cell's queries come
+    before its candidates. Queries are held; candidates pass by, a block at a time."""
+
+    def flat(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        return rows["id"].to_numpy(dtype=np.int64), np.concatenate(rows["features"].to_numpy())
+
+    def cut(rows: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for at in range(0, len(rows), block_rows):
+            yield flat(rows.iloc[at : at + block_rows])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cell, queries, best = None, [], []
+        for batch in batches:
+            for (at, is_candidate), rows in batch.groupby(["cell", "is_candidate"]):
+                if at != cell:
+                    yield from (part for part in best if part is not None)
+                    cell, queries, best = at, [], []
+                if not is_candidate:
+                    queries += cut(rows)
+                    best += [None] * (len(queries) - len(best))
+                    continue
+                for c_ids, c_feat in cut(rows):
+                    for i, (q_ids, q_feat) in enumerate(queries):
+                        part = _pair_top_k(q_ids, q_feat, c_ids, c_feat, k, exclude_self)
+                        best[i] = part if best[i] is None else _keep_best(pd.concat([best[i], part]), k)
+        yield from (part for part in best if part is not None)
+
+    return run
+
+
+def _cells(queries: DataFrame, candidates: DataFrame, n_groups: int, n_runs: int) -> DataFrame:
+    """Every query group beside every run of candidates, one partition per such cell."""
+
+    def side(df: DataFrame, cells, is_candidate: bool) -> DataFrame:
+        features = F.col("features").cast("array<double>").alias("features")
+        return df.select(F.explode(cells).alias("cell"), F.lit(is_candidate).alias("is_candidate"), "id", features)
+
+    group, run = (F.pmod(F.xxhash64("id"), F.lit(n)) for n in (n_groups, n_runs))
+    of_group = F.transform(F.sequence(F.lit(0), F.lit(n_runs - 1)), lambda r: group * n_runs + r)
+    of_run = F.transform(F.sequence(F.lit(0), F.lit(n_groups - 1)), lambda g: g * n_runs + run)
+    rows = side(queries, of_group, False).union(side(candidates, of_run, True))
+    placed = rows.repartitionById(n_groups * n_runs, F.col("cell").cast("int"))
+    return placed.sortWithinPartitions("cell", "is_candidate")
+
+
 def _blocks(df: DataFrame, n_blocks: int, prefix: str) -> DataFrame:
     """Group factor rows into ``n_blocks`` hash blocks of ids and flattened features."""
     entries = F.collect_list(F.struct("id", F.col("features").cast("array<double>").alias("f")))
@@ -170,24 +198,23 @@ def top_k_by_dot(
     block_rows: int = 2048,
     broadcast_limit_bytes: int = 128 * 1024 * 1024,
     min_query_blocks: int | None = None,
+    group_rows: int = 65_536,
 ) -> DataFrame:
     """Exact top-``k`` candidates per query vector by dot product, ties by smaller candidate id.
 
     Both inputs are ``(id, features)`` tables. Returns ``(query_id, rank, cand_id, score)`` with
     ``min(k, candidates)`` rows per query (one fewer candidate with ``exclude_self``).
 
-    Plan: both sides are cut into hash blocks of about ``block_rows`` vectors, and every query
-    block meets every candidate block through an equi-join on the candidate block number (the
-    query blocks carry the list of block numbers). One matrix product scores each block pair.
-    No query row is ever paired with every candidate row outside a block's matrix product.
+    No query row is ever paired with a candidate row outside a block's matrix product.
 
     * Candidates broadcast (measured size below ``broadcast_limit_bytes``) and at least
-      ``min_query_blocks`` query blocks (default: the session's parallelism, enough to keep the
-      cluster busy): the pairs of one query block stay together in the query block's task, which
-      keeps a running best ``k`` per query. Nothing is shuffled after the query blocks are built.
-    * Otherwise the block pairs are spread over tasks by (query block, candidate block), each
-      task keeps ``k`` per query and pair, and a per-query window keeps the best ``k`` of at most
-      ``k`` times the candidate block count rows.
+      ``min_query_blocks`` blocks of ``block_rows`` queries (default: the session's parallelism,
+      enough to keep the cluster busy): each query block meets all candidate blocks in its own task,
+      which keeps a running best ``k`` per query. Nothing is shuffled after the blocks are built.
+    * Otherwise each task holds a group of up to ``group_rows`` queries while candidates stream
+      past, and keeps a running best ``k``. The number of tasks follows the queries alone. Only when
+      there are fewer groups than the cluster has cores are the candidates cut into runs, one per
+      task, and the best ``k`` of each run merged per query.
     """
     n_cand = candidates.count()
     n_query = queries.count()
@@ -195,27 +222,24 @@ def top_k_by_dot(
     if n_cand == 0 or n_query == 0 or k <= 0:
         return spark.createDataFrame([], TOP_K_SCHEMA)
     dim = candidates.select(F.size("features")).first()[0]
-    n_cb = max(1, math.ceil(n_cand / block_rows))
-    n_qb = max(1, math.ceil(n_query / block_rows))
-    cand_blocks = _blocks(candidates, n_cb, "c")
-    query_blocks = _blocks(queries, n_qb, "q").withColumn(
-        "cb", F.explode(F.sequence(F.lit(0), F.lit(n_cb - 1)).cast("array<bigint>"))
-    )
-    broadcastable = n_cand * (dim * 8 + 16) <= broadcast_limit_bytes
-    enough_blocks = n_qb >= (min_query_blocks or spark.sparkContext.defaultParallelism)
-    if broadcastable and enough_blocks:
+    cores = spark.sparkContext.defaultParallelism
+    n_cb = math.ceil(n_cand / block_rows)
+    n_qb = math.ceil(n_query / block_rows)
+    if n_cand * (dim * 8 + 16) <= broadcast_limit_bytes and n_qb >= (min_query_blocks or cores):
+        query_blocks = _blocks(queries, n_qb, "q").withColumn(
+            "cb", F.explode(F.sequence(F.lit(0), F.lit(n_cb - 1)).cast("array<bigint>"))
+        )
         # A broadcast join keeps each query block's rows together and in order in its task.
-        pairs = query_blocks.join(F.broadcast(cand_blocks), "cb")
+        pairs = query_blocks.join(F.broadcast(_blocks(candidates, n_cb, "c")), "cb")
         return pairs.select("qb", "q_ids", "q_feats", "c_ids", "c_feats").mapInPandas(
             _merged_block_top_k(k, exclude_self), TOP_K_SCHEMA
         )
-    if broadcastable:
-        cand_blocks = F.broadcast(cand_blocks)
-    pairs = query_blocks.join(cand_blocks, "cb").repartition(n_qb * n_cb, "qb", "cb")
-    scored = pairs.select("q_ids", "q_feats", "c_ids", "c_feats").mapInPandas(
-        _block_top_k(k, exclude_self), TOP_K_SCHEMA
+    n_groups = math.ceil(n_query / group_rows)
+    n_runs = min(n_cb, math.ceil(cores / n_groups))
+    scored = _cells(queries, candidates, n_groups, n_runs).mapInPandas(
+        _streamed_top_k(k, exclude_self, block_rows), TOP_K_SCHEMA
     )
-    if n_cb == 1:
+    if n_runs == 1:
         return scored
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc("cand_id"))
     return (

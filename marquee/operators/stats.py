@@ -144,13 +144,14 @@ def release_year_rating_stats(ratings: DataFrame, films: DataFrame) -> DataFrame
 def film_popularity_trend(ratings: DataFrame) -> DataFrame:
     """Per film and calendar month of rating time: rating rows, distinct raters, mean rating.
 
-    Months are the first day of the month in the session time zone; rows without a rating time
+    Months are the first day of the month in UTC; rows without a rating time
     belong to no month and are left out. Distinct raters are counted in two aggregation levels:
     first per (film, month, user), then per (film, month) over those rows. Both levels combine
     partial results inside each map task before their shuffle, so a film that draws a large
     share of all ratings is reduced in place rather than sent whole to one task.
     """
-    month = F.trunc(F.to_date("rated_at"), "month")
+    day = F.date_from_unix_date(F.floor(F.unix_micros("rated_at") / F.lit(86_400_000_000)).cast("int"))
+    month = F.trunc(day, "month")
     per_user = (
         ratings.where(F.col("rated_at").isNotNull())
         .groupBy("item_id", month.alias("month"), "user_id")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators import catalog as cat
 from marquee.operators import pages as pg
@@ -125,8 +126,15 @@ DEFAULT_LOOKUP_IDS = (1, 3, 8, 14, 19, 22, 24, 34, 45, 48, 10**12)
 def film_detail_lookup(
     spark: SparkSession, base_dir: str, ids: Sequence[int] = DEFAULT_LOOKUP_IDS
 ) -> DataFrame:
-    """The full film record for each requested id that is in the catalog, each id once."""
-    return cat.lookup_by_ids(_details(spark, base_dir), ids)
+    """The full film record for each requested id that is in the catalog, each id once.
+
+    Films and links are selected first, and fields are cut only from pages of the films' urls.
+    """
+    films = cat.lookup_by_ids(read_table(spark, base_dir, "films"), ids)
+    links = cat.lookup_by_ids(read_table(spark, base_dir, "links"), ids)
+    urls = F.broadcast(cat.resolve_links(links).select("url"))  # at most one for each requested id
+    pages = read_table(spark, base_dir, "film_pages").join(urls, "url", "left_semi")
+    return pg.film_details(films, links, pg.latest_page_fields(pages))
 
 
 DEFAULT_SEARCH_TEXT = "the"

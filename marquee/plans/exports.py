@@ -15,7 +15,7 @@ from marquee.plans.common import RATING_COLUMNS, VALID_FILM_RATINGS_SQL, film_ra
 from marquee.session import fresh_dir
 from marquee.sources.csv import read_csv, write_csv
 from marquee.sources.jsonl import RECORD_COLUMNS, film_json, read_film_json, write_film_json
-from marquee.sources.upsert import merge_keyed, read_keyed, write_keyed
+from marquee.sources.upsert import merge_keyed, read_keyed
 
 log = logging.getLogger(__name__)
 
@@ -93,10 +93,9 @@ def merge_film_ratings_upsert(
     base_dir: str,
     cutoff: str = "2020-01-01T00:00:00+00:00",
     out_dir: str | None = None,
-    n_buckets: int = 64,
 ) -> DataFrame:
     """Build the current-ratings table from rows that arrived before ``cutoff`` (ISO text, UTC
-    when no offset is given), then merge the later arrivals into it in place by (user, film).
+    when no offset is given), then merge the later arrivals into it by (user, film).
 
     A pair's row is replaced when a new row wins under the latest-rating order; new pairs are
     inserted; nothing is deleted. The merge is then repeated and must leave the table unchanged.
@@ -109,16 +108,16 @@ def merge_film_ratings_upsert(
         cutoff_at = cutoff_at.replace(tzinfo=timezone.utc)
     cutoff_micros = int((cutoff_at - datetime(1970, 1, 1, tzinfo=timezone.utc)).total_seconds() * 1_000_000)
     before = F.unix_micros("loaded_at") < F.lit(cutoff_micros)
-    keys = ["user_id", "item_id"]
-    write_keyed(latest_ratings(valid.where(before)), table, keys, n_buckets)
+    merge_keyed(table, valid.where(before), 0, latest_ratings)
     increment = valid.where(~before)
-    merge_keyed(spark, table, increment, keys, n_buckets, latest_ratings)
-    first = _fingerprint(read_keyed(spark, table))
-    merge_keyed(spark, table, increment, keys, n_buckets, latest_ratings)
-    second = _fingerprint(read_keyed(spark, table))
+    merge_keyed(table, increment, 1, latest_ratings)
+    first = _fingerprint(read_keyed(spark, table, valid.schema, latest_ratings))
+    merge_keyed(table, increment, 1, latest_ratings)
+    current = read_keyed(spark, table, valid.schema, latest_ratings)
+    second = _fingerprint(current)
     if first != second:
         raise RoundTripError("repeating the merge changed the current-ratings table")
-    return read_keyed(spark, table).select(*TYPED_COLUMNS)
+    return current.select(*TYPED_COLUMNS)
 
 
 def _fingerprint(df: DataFrame) -> tuple:

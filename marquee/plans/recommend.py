@@ -98,14 +98,15 @@ def _store_recs(recs: DataFrame, path: str) -> DataFrame:
     return recs.sparkSession.read.parquet(path)
 
 
-REFERENCE_FILM_USERS = (162925,)
-REFERENCE_BOOK_USERS = (60000,)
+# Users that the batch jobs serve unless told otherwise.
+DEFAULT_FILM_USERS = (4, 14, 19, 75, 80, 104, 162925)
+DEFAULT_BOOK_USERS = (4, 6, 8, 9, 20, 22, 60000)
 
 
 def film_batch_recommendations(
     spark: SparkSession,
     base_dir: str,
-    users: Sequence[int] = REFERENCE_FILM_USERS,
+    users: Sequence[int] = DEFAULT_FILM_USERS,
     k: int = 10,
     out_dir: str | None = None,
     settings: ImplicitSettings = ImplicitSettings(),
@@ -126,7 +127,7 @@ def film_batch_recommendations(
 def book_batch_recommendations(
     spark: SparkSession,
     base_dir: str,
-    users: Sequence[int] = REFERENCE_BOOK_USERS,
+    users: Sequence[int] = DEFAULT_BOOK_USERS,
     k: int = 10,
     out_dir: str | None = None,
     settings: ImplicitSettings = ImplicitSettings(),

@@ -46,6 +46,12 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder lies at ``path``, on any storage that the session can read."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+
 def folder_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]] | None:
     """Name, size and change time of what lies in folder ``path``, or None when it is no folder."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from marquee.session import table_path
+from marquee.session import path_exists, table_path
+from marquee.sources.csv import read_csv
 
 # Fixed schemas of the stored input tables, so that reads never depend on inference.
 FILM_RATINGS_RAW = T.StructType(
@@ -75,23 +76,36 @@ SCHEMAS = {
 }
 
 
-# Tables whose rows carry per-row parsing or text cutting worth spreading over the cluster.
-WIDE_WORK_TABLES = {"film_ratings", "book_ratings", "film_pages", "rating_requests"}
+# Tables whose narrow rows carry per-row parsing worth spreading over the cluster. Pages are too wide
+# to be moved: their fields are cut where they are stored.
+WIDE_WORK_TABLES = {"film_ratings", "book_ratings", "rating_requests"}
+
+# Tables whose fields hold no line breaks, so that tasks can share a large CSV file.
+ONE_LINE_TABLES = {"film_ratings", "book_ratings", "links"}
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read stored table ``name`` below ``base_dir`` with its fixed schema.
 
+    The table is ``<name>.parquet``; where that is missing, ``<name>.csv`` (with a header, columns in
+    the schema's order) or, for tables of lines, ``<name>.txt``. Each is a file or a folder of files.
+
     Parquet gives column pruning and predicate pushdown to every job downstream. A Parquet row
     group cannot be split, so a large table stored as a few big row groups would be parsed by
     a few tasks; such a scan is spread over the session's default parallelism. A table stored in
     many row groups, as large tables are, already scans in at least that many tasks and is left
     as it is.
     """
-    reader = spark.read
-    if name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
-    df = reader.parquet(table_path(base_dir, name))
+    path, schema = table_path(base_dir, name), SCHEMAS.get(name)
+    other = path.removesuffix(".parquet") + (".txt" if schema is LINES else ".csv")
+    if schema is None:
+        df = spark.read.parquet(path)
+    elif path_exists(spark, path) or not path_exists(spark, other):
+        df = spark.read.schema(schema).parquet(path)
+    elif schema is LINES:
+        df = read_text_lines(spark, other)
+    else:
+        df = read_csv(spark, other, schema, multi_line=name not in ONE_LINE_TABLES)
     if name in WIDE_WORK_TABLES:
         df = spread(df)
     return df

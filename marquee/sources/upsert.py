@@ -1,66 +1,75 @@
-"""Keyed tables that are merged in place, one hash bucket at a time.
+"""Keyed tables that grow by merges and never rewrite or delete stored rows.
 
-A table is stored as Parquet partitioned by ``bucket = pmod(xxhash64(key), n_buckets)``. A merge
-reads only the buckets its new rows touch, keeps the winner of each key among old and new rows,
-and overwrites just those bucket folders (dynamic partition overwrite). Merging the same rows
-again leaves the table unchanged, because the winner of a key is a pure function of its rows.
+A table is a folder of numbered merges, ``merge=<n>``, each holding only the rows that it brought.
+Readers take all of them together and keep the winner of each key, so merging costs as much as its
+new rows, whatever the table's size. Now and then the winners so far are written as a new base,
+``base=<n>``, which replaces merges up to ``n`` for readers.
+
+Every write goes to a folder of its own and counts only once Spark has put ``_SUCCESS`` into it, which
+is the last thing a write does. A job that stops half-way leaves the table as it was. Writing the same
+merge again adds an attempt with the same rows, which changes no winner. Merges that a base has
+replaced stay on disk; they can be removed once no reader uses them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from marquee.session import shared_dir
+from marquee.session import fresh_dir
+
+# A new base is written when at least this many merges hold half as many bytes as the base.
+MERGES_PER_BASE = 8
 
-BUCKET = "bucket"
 
+class Part(NamedTuple):
+    """One finished write of a keyed table."""
 
-def bucket_of(keys: Sequence[str], n_buckets: int):
-    return F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int")
+    kind: str
+    number: int
+    path: str
+    size: int
 
 
-def write_keyed(df: DataFrame, path: str, keys: Sequence[str], n_buckets: int) -> None:
-    """Create the keyed table at ``path`` from rows that are already one per key."""
-    (
-        df.withColumn(BUCKET, bucket_of(keys, n_buckets))
-        .repartition(BUCKET)
-        .write.partitionBy(BUCKET)
-        .parquet(path)
-    )
+def _parts(spark: SparkSession, path: str) -> list[Part]:
+    """The finished writes that make up the table now: the latest base and the merges after it."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*=*/*/_SUCCESS")
+    store = done.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = []
+    for mark in store.globStatus(done) or []:
+        folder = mark.getPath().getParent()
+        kind, number = folder.getParent().getName().split("=")
+        found.append(Part(kind, int(number), folder.toString(), store.getContentSummary(folder).getLength()))
+    base = max((part for part in found if part.kind == "base"), default=None)
+    merges = [part for part in found if part.kind == "merge" and (base is None or part.number > base.number)]
+    return merges if base is None else [base, *merges]
 
 
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    """The current content of a keyed table, without the bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+def read_keyed(spark: SparkSession, path: str, schema, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The current content of a keyed table; no rows where nothing was merged yet.
+
+    ``resolve`` reduces any rows to one winner per key.
+    """
+    parts = _parts(spark, path)
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return resolve(spark.read.schema(schema).parquet(*[part.path for part in parts]))
 
 
-def merge_keyed(
-    spark: SparkSession,
-    path: str,
-    updates: DataFrame,
-    keys: Sequence[str],
-    n_buckets: int,
-    resolve: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Merge ``updates`` into the keyed table at ``path``; nothing is ever deleted.
+def merge_keyed(path: str, updates: DataFrame, number: int, resolve: Callable[[DataFrame], DataFrame]) -> None:
+    """Add ``updates`` to the keyed table at ``path`` as merge ``number``.
 
-    ``resolve`` reduces any rows to one winner per key. The touched buckets are computed and
-    checkpointed to the shared checkpoint folder before the overwrite, so the write never reads
-    the files it replaces and a lost executor recomputes from the checkpoint.
+    Numbers must rise from merge to merge; a merge that is repeated keeps its number. The winner of
+    a key must be a pure function of its rows.
     """
-    shared_dir(spark)
-    new = updates.withColumn(BUCKET, bucket_of(keys, n_buckets))
-    touched = new.select(BUCKET).distinct()
-    current = spark.read.parquet(path).join(touched, BUCKET, "left_semi")
-    columns = list(updates.columns)
-    merged = resolve(current.select(*columns).unionByName(new.select(*columns)))
-    merged = merged.withColumn(BUCKET, bucket_of(keys, n_buckets)).checkpoint(eager=True)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    spark = updates.sparkSession
+    resolve(updates).write.parquet(fresh_dir(spark, "attempt", f"{path}/merge={number}"))
+    parts = _parts(spark, path)
+    merged = [part for part in parts if part.kind == "merge"]
+    stored = sum(part.size for part in parts if part.kind == "base")
+    if len(merged) >= MERGES_PER_BASE and 2 * sum(part.size for part in merged) >= stored:
+        latest = max(part.number for part in merged)
+        current = read_keyed(spark, path, updates.schema, resolve)
+        current.write.parquet(fresh_dir(spark, "attempt", f"{path}/base={latest}"))

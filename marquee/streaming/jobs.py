@@ -26,7 +26,7 @@ from marquee.operators.pages import latest_page_fields
 from marquee.operators.ratings import TYPED_COLUMNS, classify_film_ratings, latest_ratings
 from marquee.session import folder_files, fresh_dir, shared_dir, table_path
 from marquee.sources.tables import SCHEMAS
-from marquee.sources.upsert import merge_keyed, read_keyed, write_keyed
+from marquee.sources.upsert import merge_keyed, read_keyed
 
 log = logging.getLogger(__name__)
 
@@ -61,8 +61,20 @@ def _table_files(spark: SparkSession, base_dir: str, name: str, files: str | Non
     return base_dir, files or f"{name}.parquet"
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    """Run a stream over all that is there. Its state lies on the executors' disks, so it may outgrow
+    their memory; a stream that was started with another store keeps that one."""
+    spark = SparkSession.active()
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
@@ -239,35 +251,24 @@ def stream_upsert_latest_ratings(
     spark: SparkSession,
     base_dir: str,
     out_dir: str | None = None,
-    n_buckets: int = 64,
     files: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep each (user, film) pair's latest rating current by merging every micro-batch.
 
-    The winner order (latest rating time, then arrival, then rating) is applied to the stored row
-    and the new rows together, so an older late row never replaces a newer rating and a replayed
-    batch changes nothing.
+    The winner order (latest rating time, then arrival, then rating) is applied to all stored rows
+    of a pair together, so an older late row never replaces a newer rating and a replayed batch
+    changes nothing.
     """
     out = _out(spark, out_dir, "stream_upsert_latest_ratings")
     table = f"{out}/latest_ratings"
-    keys = ["user_id", "item_id"]
     valid = _valid_ratings_stream(spark, base_dir, files, max_files_per_trigger)
-    state = {"exists": False}
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if not state["exists"]:
-            jvm = spark._jvm
-            path = jvm.org.apache.hadoop.fs.Path(table)
-            state["exists"] = path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
-        if state["exists"]:
-            merge_keyed(spark, table, batch, keys, n_buckets, latest_ratings)
-        else:
-            write_keyed(latest_ratings(batch), table, keys, n_buckets)
-            state["exists"] = True
+        merge_keyed(table, batch, batch_id, latest_ratings)
 
     _run(valid.writeStream.foreachBatch(merge), f"{out}/checkpoint")
-    return read_keyed(spark, table).select(*TYPED_COLUMNS)
+    return read_keyed(spark, table, valid.schema, latest_ratings).select(*TYPED_COLUMNS)
 
 
 def stream_parse_rating_requests(
@@ -306,6 +307,9 @@ def stream_parse_rating_requests(
     return spark.read.parquet(f"{out}/ratings").select("user_id", "requested_at", "item_id", "rating")
 
 
+PAGE_FIELDS = "url string, fetched_at timestamp, image_url string, total_runtime string, director string, user_rating string"
+
+
 def _latest_fields(rows: DataFrame) -> DataFrame:
     """One row per url: the latest fetch's fields (ties resolved by the fields themselves)."""
     fields = ["image_url", "total_runtime", "director", "user_rating"]
@@ -320,7 +324,6 @@ def stream_page_field_upsert(
     spark: SparkSession,
     base_dir: str,
     out_dir: str | None = None,
-    n_buckets: int = 16,
     files: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
@@ -333,24 +336,13 @@ def stream_page_field_upsert(
     out = _out(spark, out_dir, "stream_page_field_upsert")
     table = f"{out}/page_fields"
     pages = table_stream(spark, base_dir, "film_pages", files, max_files_per_trigger)
-    state = {"exists": False}
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         # Fields are cut where the pages are; page text is compared only for tied instants.
-        latest = latest_page_fields(batch)
-        if not state["exists"]:
-            path = spark._jvm.org.apache.hadoop.fs.Path(table)
-            state["exists"] = path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
-        if state["exists"]:
-            merge_keyed(spark, table, latest, ["url"], n_buckets, _latest_fields)
-        else:
-            write_keyed(latest, table, ["url"], n_buckets)
-            state["exists"] = True
+        merge_keyed(table, latest_page_fields(batch), batch_id, _latest_fields)
 
     _run(pages.writeStream.foreachBatch(merge), f"{out}/checkpoint")
-    return read_keyed(spark, table).select(
-        "url", "fetched_at", "image_url", "total_runtime", "director", "user_rating"
-    )
+    return read_keyed(spark, table, PAGE_FIELDS, _latest_fields)
 
 
 def stream_film_year_counts(

@@ -52,6 +52,21 @@ def test_top_k_matches_brute_force_with_ties(spark, block_rows, merged):
         assert [(cid, s) for _, cid, s in rows] == [(int(a), float(b)) for a, b in want[qid]]
 
 
+@pytest.mark.parametrize("exclude_self", [False, True])
+def test_streamed_top_k_has_one_task_for_each_query_group(spark, exclude_self):
+    rng = np.random.default_rng(5)
+    vectors = rng.integers(-2, 3, size=(200, 3)) / 4.0
+    ids = rng.permutation(200)
+    items = frame(spark, ids, vectors)
+    cores = spark.sparkContext.defaultParallelism
+    got = top_k_by_dot(items, items, 4, exclude_self, block_rows=9, broadcast_limit_bytes=0, group_rows=200 // (2 * cores))
+    assert got.rdd.getNumPartitions() <= 2 * cores + cores
+    found = {}
+    for row in sorted(got.collect(), key=lambda r: (r.query_id, r["rank"])):
+        found.setdefault(row.query_id, []).append((row.cand_id, row.score))
+    assert found == brute_top_k(ids, vectors, ids, vectors, 4, exclude_self)
+
+
 def test_top_k_with_fewer_candidates_than_k(spark):
     q = frame(spark, [1, 2], [[1.0, 0.0], [0.0, 1.0]])
     c = frame(spark, [7, 8, 9], [[1.0, 1.0], [2.0, 0.0], [0.0, 0.0]])

@@ -65,9 +65,9 @@ def test_ingest_resumes_without_loss_or_repeats(spark, arrivals):
 def test_upsert_latest_ratings_equals_batch_dedupe(spark, arrivals):
     folder, out = arrivals
     release("film_ratings", folder, 3, 1)
-    jobs.stream_upsert_latest_ratings(spark, folder, out, n_buckets=8, files="*.parquet")
+    jobs.stream_upsert_latest_ratings(spark, folder, out, files="*.parquet")
     release("film_ratings", folder, 3, 3)
-    got = jobs.stream_upsert_latest_ratings(spark, folder, out, n_buckets=8, files="*.parquet", max_files_per_trigger=1)
+    got = jobs.stream_upsert_latest_ratings(spark, folder, out, files="*.parquet", max_files_per_trigger=1)
     assert same(got, latest_ratings(film_ratings(spark, source("sf0.01"))))
 
 
@@ -85,8 +85,9 @@ def test_running_film_counts_equal_batch_stats(spark, arrivals):
 
 def test_daily_counts_emit_final_days_once(spark, arrivals):
     folder, out = arrivals
-    release("film_ratings", folder, 4, 4)
-    got = jobs.stream_daily_rating_counts(spark, folder, out, files="*.parquet", max_files_per_trigger=1)
+    for upto in (2, 4):
+        release("film_ratings", folder, 4, upto)
+        got = jobs.stream_daily_rating_counts(spark, folder, out, files="*.parquet", max_files_per_trigger=1)
     valid = film_ratings(spark, source("sf0.01"))
     on_time = valid.where(
         F.col("rated_at").isNotNull()
@@ -97,13 +98,12 @@ def test_daily_counts_emit_final_days_once(spark, arrivals):
         F.count_distinct("user_id").alias("n_users"),
         F.avg("rating").alias("avg_rating"),
     )
-    rows = spark_rows(got)
-    assert len(rows) == len(set(r[0] for r in rows))
-    assert len(rows) > 0.9 * batch.count()
-    assert Counter(rows) <= Counter(spark_rows(batch))
-    last_day = max(r[0] for r in rows)
-    latest = spark_rows(on_time.select(F.max(F.to_date("rated_at"))))[0][0]
-    assert last_day < latest
+    every = Counter(spark_rows(batch))
+    assert Counter(spark_rows(got)) == every
+    final = spark_rows(spark.read.parquet(f"{out}/days"))
+    assert len(final) == len({row[0] for row in final}) > 0.9 * len(every)
+    assert Counter(final) <= every
+    assert max(row[0] for row in final) < max(row[0] for row in every)
 
 
 def test_parse_requests_stream_equals_batch(spark, arrivals):
@@ -119,9 +119,9 @@ def test_parse_requests_stream_equals_batch(spark, arrivals):
 def test_page_field_upsert_equals_batch_extract(spark, arrivals):
     folder, out = arrivals
     release("film_pages", folder, 3, 2)
-    jobs.stream_page_field_upsert(spark, folder, out, n_buckets=4, files="*.parquet")
+    jobs.stream_page_field_upsert(spark, folder, out, files="*.parquet")
     release("film_pages", folder, 3, 3)
-    got = jobs.stream_page_field_upsert(spark, folder, out, n_buckets=4, files="*.parquet", max_files_per_trigger=1)
+    got = jobs.stream_page_field_upsert(spark, folder, out, files="*.parquet", max_files_per_trigger=1)
     assert same(got, pg.latest_page_fields(read_table(spark, source("sf0.01"), "film_pages")))
 
 
