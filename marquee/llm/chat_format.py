@@ -15,10 +15,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -233,33 +232,50 @@ class Digest:
 def conversation_digests(formatted: DataFrame) -> DataFrame:
     """Read each formatted conversation back and return its size and digests, one row each.
 
-    Messages are taken by ``turn``, those without one last, and equal turns by their text. The
-    sorted messages stream through the task, so no conversation is held in memory.
+    Messages are taken by ``turn``, those without one last, and equal turns by their text; those
+    without a conversation id make up one conversation. The sorted messages stream through the task,
+    so no conversation is held in memory.
     """
-    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
 
-    def digests(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def batch(rows: list[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*rows, strict=True)) or [()] * len(DIGESTS_ARROW)
+        arrays = [pa.array(c, f.type) for c, f in zip(columns, DIGESTS_ARROW, strict=True)]
+        return pa.RecordBatch.from_arrays(arrays, schema=DIGESTS_ARROW)
+
+    def digests(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current: Digest | None = None
-        for frame in frames:
+        for table in tables:
             done = []
-            for conv_id, text, start, end in frame.itertuples(index=False):
+            for conv_id, text, start, end in zip(*(c.to_pylist() for c in table.columns), strict=True):
                 if current is None or current.conv_id != conv_id:
                     if current is not None:
                         done.append(current.row())
                     current = Digest(conv_id)
                 current.add(text, start, end)
-            yield pd.DataFrame(done, columns=names)
+            yield batch(done)
         if current is not None:
-            yield pd.DataFrame([current.row()], columns=names)
+            yield batch([current.row()])
 
     return (
         formatted.select("conv_id", "turn", "formatted", "loss_start", "loss_end")
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", F.col("turn").asc_nulls_last(), "formatted")
         .select("conv_id", "formatted", "loss_start", "loss_end")
-        .mapInPandas(
+        .mapInArrow(
             digests,
             "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,"
             " formatted_chars long",
         )
     )
+
+
+DIGESTS_ARROW = pa.schema(
+    [
+        ("conv_id", pa.int64()),
+        ("n_turns", pa.int64()),
+        ("turns_sha256", pa.string()),
+        ("loss_chars", pa.int64()),
+        ("loss_sha256", pa.string()),
+        ("formatted_chars", pa.int64()),
+    ]
+)

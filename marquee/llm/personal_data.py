@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.segment_crf import Lattice, best_segments, fit
-from marquee.llm.spans import Span, find_spans, overlaps, span_report
+from marquee.llm.spans import Span, clear_of, find_spans, overlaps, span_report
 from marquee.llm.tables import read_documents
 
 KINDS = ("email", "ip", "card", "phone")
@@ -40,6 +40,12 @@ def digits_of(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
 
+def is_octet(digits: str) -> bool:
+    """Whether a number of any length, leading zeros included, is at most 255."""
+    digits = digits.lstrip("0")
+    return len(digits) <= 3 and int(digits or 0) <= 255
+
+
 def passes_luhn(digits: str) -> bool:
     """The check-digit test of payment card numbers."""
     doubled = sum(sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])
@@ -64,7 +70,7 @@ def email_spans(text: str) -> Iterable[Span]:
 def rule_spans(text: str) -> list[Span]:
     """Spans in the fixed formats; a match that fails its check is dropped."""
     spans = list(email_spans(text))
-    spans += [Span("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    spans += [Span("ip", *m.span()) for m in IP.finditer(text) if all(map(is_octet, m[0].split(".")))]
     for match in CARD.finditer(text):
         digits = digits_of(match[0])
         if 12 <= len(digits) <= 19 and passes_luhn(digits):
@@ -189,7 +195,7 @@ def find_personal_data(docs: DataFrame, training_rows: int = 2000) -> DataFrame:
     def finder():
         def find(text: str) -> list[Span]:
             known = rule_spans(text)
-            return known + [s for s in model_spans(text, weights) if not overlaps(s, known)]
+            return known + clear_of(known, model_spans(text, weights))
 
         return find
 

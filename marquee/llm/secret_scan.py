@@ -15,7 +15,7 @@ from functools import lru_cache
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.llm.spans import Span, find_spans, overlaps, span_report
+from marquee.llm.spans import Span, clear_of, find_spans, span_report
 from marquee.llm.tables import read_documents
 
 RULE_KINDS = ("assign", "access", "hex")
@@ -79,7 +79,7 @@ def find_secrets(docs: DataFrame, rank_file: str, most_chars_per_token: float =
 
         def find(text: str) -> list[Span]:
             known = rule_spans(text)
-            return known + [s for s in random_spans(text, tokenizer, most_chars_per_token) if not overlaps(s, known)]
+            return known + clear_of(known, random_spans(text, tokenizer, most_chars_per_token))
 
         return find
 

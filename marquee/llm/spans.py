@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -39,6 +41,13 @@ def overlaps(span: Span, others: Sequence[Span]) -> bool:
     return any(span.start < o.end and o.start < span.end for o in others)
 
 
+def clear_of(known: Sequence[Span], spans: Iterable[Span]) -> list[Span]:
+    """Those of ``spans`` that share no character with any of ``known``, however many there are."""
+    known = sorted(known, key=lambda s: s.start)
+    starts, reached = [s.start for s in known], list(accumulate((s.end for s in known), max, initial=0))
+    return [s for s in spans if reached[bisect_left(starts, s.end)] <= s.start]
+
+
 def find_spans(docs: DataFrame, finder: Callable[[], Callable[[str], list[Span]]], kinds: Sequence[str]) -> DataFrame:
     """Apply a finder to every whole text of ``docs`` (``doc_id``, ``text``); null counts as empty.
 

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 
 from marquee.llm import chat_format, personal_data, pieces, pseudo_likelihood, quality, run_index, secret_scan
 from marquee.llm.segment_crf import Lattice, best_segments, marginals
+from marquee.llm.spans import Span, clear_of, overlaps
 
 SCHEMA = "doc_id long, text string, spans string, ids string"
 # Made up for the tests: control strings that texts may contain.
@@ -63,6 +64,14 @@ def test_attachments_leave_placeholders_in_order(spark):
     assert {(r.conv_id, r.n_turns, r.loss_chars) for r in digests.collect()} == {(1, 1, 0), (2, 1, 0)}
 
 
+def test_messages_without_conversation_form_one_and_large_ids_stay_exact(spark):
+    large = 2**62 + 1
+    rows = [(None, 0, "user", "a"), (None, 1, "assistant", "bc"), (large, 0, "assistant", "d"), (large, 0, "assistant", "d")]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").coalesce(1)
+    digests = chat_format.conversation_digests(chat_format.format_chat(chat_format.text_parts(messages)))
+    assert {(r.conv_id, r.n_turns, r.loss_chars) for r in digests.collect()} == {(None, 2, 2), (large, 2, 2)}
+
+
 @pytest.fixture(scope="module")
 def vocab() -> pieces.Vocabulary:
     return pieces.Vocabulary(pieces.default_model())
@@ -123,6 +132,18 @@ def test_personal_data_rules_equal_the_plain_patterns(texts):
         assert found == expected if len(text) < 5000 else set(expected) <= set(found)
 
 
+def test_octets_may_have_any_number_of_leading_zeros():
+    address = "0" * 5000 + "7.0.0.255"
+    assert personal_data.rule_spans(address)[0][:3] == ("ip", 0, len(address))
+    assert not [s for s in personal_data.rule_spans("1" * 5000 + ".0.0.1") if s.kind == "ip"]
+
+
+@given(*[st.lists(st.tuples(st.integers(0, 30), st.integers(1, 6)), max_size=8)] * 2)
+def test_clear_spans_touch_no_known_span(known, others):
+    known, others = ([Span("x", start, start + size) for start, size in spans] for spans in (known, others))
+    assert clear_of(known, others) == [s for s in others if not overlaps(s, known)]
+
+
 def test_segment_model_finds_what_the_rules_miss(texts):
     weights = personal_data.train([*texts, "+1 (807) 555-5623", "+44 (020) 555-0100"])
     held_out = "call (338) 555-7198 or write"  # made up
