@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.text import after_marker, extract_between
@@ -137,6 +137,66 @@ def fetch_history(pages: DataFrame) -> DataFrame:
     )
 
 
+def unbroken_periods(periods: DataFrame, *keys: str) -> DataFrame:
+    """Merge the ``periods`` of each key that follow each other with equal fields."""
+    order = Window.partitionBy(*keys).orderBy("valid_from")
+    fields = F.struct(*FIELD_COLUMNS)
+    changed = periods.withColumn("changed", (~fields.eqNullSafe(F.lag(fields).over(order))).cast("long"))
+    return (
+        changed.withColumn("period", F.sum("changed").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*keys, "period", *FIELD_COLUMNS)
+        .agg(F.min("valid_from").alias("valid_from"), F.sum("n_fetches").alias("n_fetches"))
+        .drop("period")
+    )
+
+
+def page_field_history(pages: DataFrame, markers: PageMarkers = PageMarkers()) -> DataFrame:
+    """One row per url and period in which its good pages held the same four fields.
+
+    Of several pages fetched at one instant the greatest counts; only such pages are compared by their
+    text, all others are cut where they are stored. Periods are found within each month first, so a
+    url that is fetched very often is spread over several tasks and reduced before its months meet.
+    """
+    shared_dir(pages.sparkSession)
+    good = pages.where(is_good_fetch())
+    cut = good.select("url", "fetched_at", F.sha2("html", 256).alias("digest"), *page_fields("html", markers))
+    fetches = (
+        cut.groupBy("url", "fetched_at")
+        .agg(F.min("digest").alias("low"), F.max("digest").alias("high"), F.max(F.struct(*FIELD_COLUMNS)).alias("fields"))
+        .checkpoint()
+    )
+    single = fetches.where("low = high").select("url", "fetched_at", "fields.*")
+    several = fetches.where("low <> high").select("url", "fetched_at")
+    if not several.isEmpty():
+        compared = good.join(several, ["url", "fetched_at"], "left_semi").groupBy("url", "fetched_at").agg(F.max("html").alias("html"))
+        single = single.union(compared.select("url", "fetched_at", *page_fields("html", markers)))
+    starts = single.withColumnRenamed("fetched_at", "valid_from").withColumn("n_fetches", F.lit(1))
+    monthly = unbroken_periods(starts.withColumn("month", F.date_trunc("month", "valid_from")), "url", "month")
+    following = F.lead("valid_from").over(Window.partitionBy("url").orderBy("valid_from"))
+    return unbroken_periods(monthly.drop("month"), "url").select(
+        "url", "valid_from", following.alias("valid_to"), "n_fetches", *FIELD_COLUMNS
+    )
+
+
+def films_without_page(films: DataFrame, links: DataFrame, pages: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Linked films of which no good page is stored, with their failed fetches and distinct raters."""
+    users = ratings.groupBy(F.col("item_id").alias("movie_id")).agg(F.count_distinct("user_id").alias("n_users"))
+    return (
+        films.select("movie_id")
+        .join(resolve_links(links).select("movie_id", "url"), "movie_id")
+        .join(fetch_history(pages), "url", "left")
+        .where(F.coalesce("n_good", F.lit(0)) == 0)
+        .join(users, "movie_id", "left")
+        .select(
+            "movie_id",
+            "url",
+            F.coalesce("n_users", F.lit(0)).alias("n_users"),
+            F.coalesce("n_fetches", F.lit(0)).alias("n_fetches"),
+            "last_fetched_at",
+        )
+    )
+
+
 DETAIL_COLUMNS = [
     "movie_id",
     "name",

@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 
 from marquee.operators import catalog as cat
 from marquee.operators import pages as pg
-from marquee.plans.common import GENRE_LIST_SQL, TITLE_YEAR_SQL
+from marquee.plans.common import (
+    GENRE_LIST_SQL,
+    RATING_COLUMNS,
+    TITLE_YEAR_SQL,
+    VALID_FILM_RATINGS_SQL,
+    film_ratings,
+)
 from marquee.session import fresh_dir
-from marquee.sources.tables import read_table
+from marquee.sources.tables import read_table, write_numbered, write_table
 
 
 def _details(spark: SparkSession, base_dir: str, with_flags: bool = False) -> DataFrame:
@@ -51,6 +57,12 @@ def _between_sql(src: str, start: str, end: str, trim: bool = True) -> str:
 
 _RUNTIME_REST = "CASE WHEN strpos(html, '<time datetime=\"') > 0 THEN substr(html, strpos(html, '<time datetime=\"') + 16) END"
 
+_FIELDS_SQL = f"""
+       {_between_sql('html', '"image": "', '",', trim=False)} AS image_url,
+       {_between_sql(_RUNTIME_REST, '>', '</time>')} AS total_runtime,
+       {_between_sql('html', 'Directed by', '.')} AS director,
+       {_between_sql('html', '<span itemprop="ratingValue">', '</span>')} AS user_rating"""
+
 EXTRACT_FILM_PAGE_FIELDS_SQL = f"""
 WITH latest AS (
   SELECT url, fetched_at, html FROM (
@@ -58,11 +70,7 @@ WITH latest AS (
     FROM film_pages WHERE status = 200 AND html IS NOT NULL
   ) WHERE rn = 1
 )
-SELECT url, fetched_at,
-       {_between_sql('html', '"image": "', '",', trim=False)} AS image_url,
-       {_between_sql(_RUNTIME_REST, '>', '</time>')} AS total_runtime,
-       {_between_sql('html', 'Directed by', '.')} AS director,
-       {_between_sql('html', '<span itemprop="ratingValue">', '</span>')} AS user_rating
+SELECT url, fetched_at, {_FIELDS_SQL}
 FROM latest
 """
 
@@ -82,6 +90,68 @@ FROM film_pages p GROUP BY url
 """
 
 
+def page_field_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the history of each page's fields, one row per period without a change; return it."""
+    out = out_dir.rstrip("/") if out_dir else fresh_dir(spark, "page_field_history")
+    return write_table(pg.page_field_history(read_table(spark, base_dir, "film_pages")), f"{out}/history")
+
+
+PAGE_FIELD_HISTORY_SQL = f"""
+WITH fetches AS (
+  SELECT url, fetched_at, max(html) AS html FROM film_pages
+  WHERE status = 200 AND html IS NOT NULL GROUP BY url, fetched_at
+),
+cut AS (SELECT url, fetched_at, {_FIELDS_SQL} FROM fetches),
+packed AS (
+  SELECT *, concat_ws('|', coalesce('+' || image_url, '-'), coalesce('+' || total_runtime, '-'),
+                      coalesce('+' || director, '-'), coalesce('+' || user_rating, '-')) AS fields
+  FROM cut
+),
+marked AS (
+  SELECT *, fields IS DISTINCT FROM lag(fields) OVER (PARTITION BY url ORDER BY fetched_at) AS changed FROM packed
+),
+numbered AS (SELECT *, count(*) FILTER (WHERE changed) OVER (PARTITION BY url ORDER BY fetched_at) AS period FROM marked),
+periods AS (
+  SELECT url, min(fetched_at) AS valid_from, count(*) AS n_fetches, image_url, total_runtime, director, user_rating
+  FROM numbered GROUP BY url, period, image_url, total_runtime, director, user_rating
+)
+SELECT url, valid_from, lead(valid_from) OVER (PARTITION BY url ORDER BY valid_from) AS valid_to, n_fetches,
+       image_url, total_runtime, director, user_rating
+FROM periods
+"""
+
+
+def film_pages_to_fetch(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the list of film pages that are still missing, those with the most raters first; return it."""
+    out = out_dir.rstrip("/") if out_dir else fresh_dir(spark, "film_pages_to_fetch")
+    missing = pg.films_without_page(
+        read_table(spark, base_dir, "films"),
+        read_table(spark, base_dir, "links"),
+        read_table(spark, base_dir, "film_pages"),
+        film_ratings(spark, base_dir, RATING_COLUMNS),
+    )
+    numbered = write_numbered(missing, f"{out}/pages", F.desc("n_users"), "movie_id")
+    return numbered.select("position", "movie_id", "url", "n_users", "n_fetches", "last_fetched_at")
+
+
+FILM_PAGES_TO_FETCH_SQL = f"""
+WITH valid AS ({VALID_FILM_RATINGS_SQL}),
+link AS (
+  SELECT movie_id, 'https://www.filmpages.example/title/tt' || min(imdb_id) || '/' AS url FROM links GROUP BY movie_id
+),
+users AS (SELECT item_id, count(DISTINCT user_id) AS n FROM valid GROUP BY item_id),
+fetches AS (
+  SELECT url, count(*) AS n, max(fetched_at) AS latest, count(*) FILTER (WHERE status = 200 AND html IS NOT NULL) AS good
+  FROM film_pages GROUP BY url
+)
+SELECT row_number() OVER (ORDER BY coalesce(u.n, 0) DESC, f.movie_id) AS position, f.movie_id, l.url,
+       coalesce(u.n, 0) AS n_users, coalesce(p.n, 0) AS n_fetches, p.latest AS last_fetched_at
+FROM films f JOIN link l ON l.movie_id = f.movie_id
+LEFT JOIN fetches p ON p.url = l.url LEFT JOIN users u ON u.item_id = f.movie_id
+WHERE coalesce(p.good, 0) = 0
+"""
+
+
 def build_film_details(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Assemble and store the full film record for every catalog film; return the stored table."""
     out = out_dir.rstrip("/") if out_dir else fresh_dir(spark, "build_film_details")

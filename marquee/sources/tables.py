@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.session import path_exists, table_path
@@ -123,6 +124,22 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def write_numbered(df: DataFrame, path: str, *order: Column | str) -> DataFrame:
+    """Write ``df`` sorted by ``order`` to a new folder; return it with each row's ``position`` from 1.
+
+    The rows are sorted and numbered in parallel. Only the number of rows in each partition is added
+    up in one place. ``order`` must leave no ties.
+    """
+    task, within = F.shiftright("at", 33), F.col("at").bitwiseAND((1 << 33) - 1)
+    rows = write_table(df.orderBy(*order).withColumn("at", F.monotonically_increasing_id()), path)
+    rows = rows.select("*", task.alias("task"), within.alias("within"))
+    earlier = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = rows.groupBy("task").agg(F.count(F.lit(1)).alias("n"))
+    tasks = tasks.select("task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    position = (F.col("before") + F.col("within") + 1).alias("position")
+    return rows.join(F.broadcast(tasks), "task").select(position, *df.columns)
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read plain text files as one ``value`` row per line; nothing is parsed or trimmed."""
     return spark.read.text(path)
