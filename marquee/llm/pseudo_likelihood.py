@@ -8,12 +8,17 @@ All documents take part twice before any is scored. Their word counts choose the
 every scan task trains a copy of the network on its documents, from the same start; the copies,
 weighted by their words, are averaged.
 
-Words have two-digit codes, and the network predicts one digit after the other, which takes far less
+Words used often enough to learn from have a code of their own, and their number grows with the
+corpus. Rarer words share codes; the probability of such a word is that of its code times the word's
+share in the uses of the code, so the words that may stand at a place never add up to more than one.
+
+Codes have three digits, and the network predicts one digit after the other, which takes far less
 work than a softmax over the whole vocabulary.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -24,37 +29,50 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.components import stored
 from marquee.llm.tables import read_documents
 
-DIGITS = 32
-CODES = DIGITS * DIGITS
-RARE_CODES = 128
+LEVELS = 3
 SIZE = 16
 SIDE = 2
-EDGE = CODES  # stands for a position outside the document
 OFFSETS = [*range(-SIDE, 0), *range(1, SIDE + 1)]
-SHAPES = {
-    "words": (CODES + 1, SIZE),
-    "places": (len(OFFSETS), SIZE),
-    "first": (SIZE, DIGITS),
-    "first_bias": (DIGITS,),
-    "second": (SIZE, DIGITS),
-    "digit": (DIGITS, SIZE),
-    "second_bias": (DIGITS, DIGITS),
-}
+
+
+def rare_codes(n_frequent: int) -> int:
+    """How many codes the rare words share beside ``n_frequent`` words with their own."""
+    return 128 + n_frequent // 8
+
+
+def digits_for(n_frequent: int) -> int:
+    """The smallest base in which ``LEVELS`` digits can write all codes."""
+    digits = 2
+    while digits**LEVELS < rare_codes(n_frequent) + n_frequent:
+        digits += 1
+    return digits
+
+
+def shapes(digits: int) -> dict[str, tuple[int, ...]]:
+    """The network's tables. The last row of ``words`` stands for a position outside the document."""
+    found = {"words": (digits**LEVELS + 1, SIZE), "places": (len(OFFSETS), SIZE)}
+    for level in range(LEVELS):
+        found |= {f"out{level}": (SIZE, digits), f"scale{level}": (digits**level, SIZE), f"bias{level}": (digits**level, digits)}
+    return found
 
 
 class Codes(dict):
-    """The code of each word: frequent words have their own, rare ones share one by hash."""
+    """The code of each word: frequent words have their own, rare ones share one by hash, and "" is an edge."""
 
     def __init__(self, frequent: Sequence[str], most_words: int = 400_000) -> None:
         super().__init__()
-        self.frequent, self.most_words = {w: RARE_CODES + i for i, w in enumerate(frequent)}, most_words
+        self.rare, self.digits = rare_codes(len(frequent)), digits_for(len(frequent))
+        self.edge = self.digits**LEVELS
+        self.frequent, self.most_words = {w: self.rare + i for i, w in enumerate(frequent)}, most_words
+        self.frequent[""] = self.edge
 
     def __missing__(self, word: str) -> int:
         if len(self) >= self.most_words:
             self.clear()
-        code = self[word] = self.frequent.get(word, zlib.crc32(word.encode()) % RARE_CODES)
+        code = self[word] = self.frequent.get(word, zlib.crc32(word.encode()) % self.rare)
         return code
 
 
@@ -63,22 +81,23 @@ def words_of(text: str | None) -> list[str]:
     return (text or "").lower().split()
 
 
-def initial_weights() -> dict[str, np.ndarray]:
+def initial_weights(digits: int) -> dict[str, np.ndarray]:
     """The start that all copies of the network share."""
     random = np.random.default_rng(7)
-    weights = {name: random.normal(0, 0.1, shape).astype(np.float32) for name, shape in SHAPES.items()}
+    weights = {name: random.normal(0, 0.1, shape).astype(np.float32) for name, shape in shapes(digits).items()}
     weights["places"] += 1
     return weights
 
 
 def packed(weights: dict[str, np.ndarray]) -> np.ndarray:
-    return np.concatenate([weights[name].ravel() for name in SHAPES])
+    return np.concatenate([table.ravel() for table in weights.values()])
 
 
-def unpacked(values: np.ndarray) -> dict[str, np.ndarray]:
-    ends = np.cumsum([np.prod(shape) for shape in SHAPES.values()])[:-1]
+def unpacked(values: np.ndarray, digits: int) -> dict[str, np.ndarray]:
+    tables = shapes(digits)
+    ends = np.cumsum([np.prod(shape) for shape in tables.values()])[:-1]
     parts = np.split(np.asarray(values, dtype=np.float32), ends)
-    return {name: part.reshape(shape) for (name, shape), part in zip(SHAPES.items(), parts, strict=True)}
+    return {name: part.reshape(shape) for (name, shape), part in zip(tables.items(), parts, strict=True)}
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -88,76 +107,94 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return logits
 
 
+@dataclass
+class Level:
+    """One digit of each word of a line: what it follows, its value and its distribution."""
+
+    prefix: np.ndarray
+    digit: np.ndarray
+    scale: np.ndarray
+    mixed: np.ndarray
+    likely: np.ndarray
+
+
 @dataclass
 class Pass:
     """What the network computes for each word of a line, given the words around it."""
 
-    codes: np.ndarray
     inside: np.ndarray
     seen: np.ndarray
     hidden: np.ndarray
-    mixed: np.ndarray
-    first: np.ndarray
-    second: np.ndarray
+    levels: list[Level]
 
 
 def forward(weights: dict[str, np.ndarray], line: np.ndarray) -> Pass:
-    """Distributions of both digits of each word, the second given the true first.
+    """Distributions of all digits of each word, each given the true digits before it.
 
     ``line`` has ``SIDE`` more codes at both ends, which are only seen.
     """
-    n, seen = len(line) - 2 * SIDE, weights["words"][line]
+    n, seen, digits = len(line) - 2 * SIDE, weights["words"][line], weights["out0"].shape[1]
     around = seen[:n] * weights["places"][0]
     for place, offset in enumerate(OFFSETS[1:], 1):
         around += seen[SIDE + offset : SIDE + offset + n] * weights["places"][place]
     hidden = np.tanh(around, out=around)
-    first = softmax(hidden @ weights["first"] + weights["first_bias"])
     codes = line[SIDE:-SIDE]
-    inside = codes != EDGE
-    codes = np.where(inside, codes, 0)
-    mixed = hidden * (1 + weights["digit"][codes // DIGITS])
-    second = softmax(mixed @ weights["second"] + weights["second_bias"][codes // DIGITS])
-    return Pass(codes, inside, seen, hidden, mixed, first, second)
-
-
-def gradients(weights: dict[str, np.ndarray], line: np.ndarray, run: Pass) -> dict[str, np.ndarray]:
-    """Mean gradient of the log-likelihood. Overwrites the distributions in ``run``."""
-    n, rows, high = len(run.codes), np.arange(len(run.codes)), run.codes // DIGITS
-    miss_first, miss_second = (np.negative(p, out=p) for p in (run.first, run.second))
-    miss_first[rows, high] += 1
-    miss_second[rows, run.codes % DIGITS] += 1
-    miss_first *= run.inside[:, None]
-    miss_second *= run.inside[:, None]
-    to_mixed = miss_second @ weights["second"].T
-    to_around = miss_first @ weights["first"].T + to_mixed * (1 + weights["digit"][high])
+    inside = codes != digits**LEVELS
+    codes, levels = np.where(inside, codes, 0), []
+    for level in range(LEVELS):
+        upto = codes // digits ** (LEVELS - 1 - level)
+        prefix = upto // digits
+        scale = 1 + weights[f"scale{level}"][prefix]
+        mixed = hidden * scale
+        likely = softmax(mixed @ weights[f"out{level}"] + weights[f"bias{level}"][prefix])
+        levels.append(Level(prefix, upto - prefix * digits, scale, mixed, likely))
+    return Pass(inside, seen, hidden, levels)
+
+
+def row_sums(rows: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct ``rows`` of a table, and the sum of each of ``values`` over the places of a row."""
+    order = np.argsort(rows, kind="stable")
+    ordered = rows[order]
+    starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    return ordered[starts], [np.add.reduceat(value[order], starts, axis=0) for value in values]
+
+
+def gradients(weights: dict[str, np.ndarray], line: np.ndarray, run: Pass) -> dict[str, tuple[np.ndarray | slice, np.ndarray]]:
+    """Mean gradient of the log-likelihood: the rows of each table that have one, and its values there.
+
+    Overwrites the distributions in ``run``.
+    """
+    n, places, every = len(run.inside), np.arange(len(run.inside)), slice(None)
+    found, to_around = {}, np.zeros_like(run.hidden)
+    for k, level in enumerate(run.levels):
+        miss = np.negative(level.likely, out=level.likely)
+        miss[places, level.digit] += 1
+        miss *= run.inside[:, None]
+        to_mixed = miss @ weights[f"out{k}"].T
+        to_around += to_mixed * level.scale
+        rows, (to_scale, to_bias) = row_sums(level.prefix, to_mixed * run.hidden, miss)
+        found |= {f"out{k}": (every, level.mixed.T @ miss), f"scale{k}": (rows, to_scale), f"bias{k}": (rows, to_bias)}
     to_around *= 1 - run.hidden**2
     to_seen, to_places = np.zeros_like(run.seen), np.empty_like(weights["places"])
     for place, offset in enumerate(OFFSETS):
         part = slice(SIDE + offset, SIDE + offset + n)
         to_seen[part] += to_around * weights["places"][place]
         to_places[place] = np.einsum("nd,nd->d", to_around, run.seen[part])
-    one_hot = (np.arange(DIGITS)[:, None] == high).astype(np.float32)
-    found = {
-        "words": np.stack([np.bincount(line, column, CODES + 1) for column in to_seen.T], axis=1),
-        "places": to_places,
-        "first": run.hidden.T @ miss_first,
-        "first_bias": miss_first.sum(axis=0),
-        "second": run.mixed.T @ miss_second,
-        "digit": one_hot @ (to_mixed * run.hidden),
-        "second_bias": one_hot @ miss_second,
-    }
-    return {name: (value / n).astype(np.float32) for name, value in found.items()}
-
-
-def lined_up(texts: Sequence[str | None], codes: Codes) -> tuple[np.ndarray, np.ndarray]:
-    """The codes of all words in one line, with edges around each text, and the texts' lengths."""
-    line, sizes, edge = [EDGE] * SIDE, [], [EDGE] * SIDE
+    rows, (to_words,) = row_sums(line, to_seen)
+    found |= {"words": (rows, to_words), "places": (every, to_places)}
+    return {name: (rows, value / np.float32(n)) for name, (rows, value) in found.items()}
+
+
+def lined_up(texts: Sequence[str | None], codes: Codes) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """All words in one line with edges around each text, their codes, and the texts' lengths."""
+    edge = [""] * SIDE
+    words, sizes = [*edge], []
     for text in texts:
-        words = words_of(text)
-        line += map(codes.__getitem__, words)
-        line += edge
-        sizes.append(len(words))
-    return np.array(line, dtype=np.int64), np.array(sizes, dtype=np.int64)
+        found = words_of(text)
+        words += found
+        words += edge
+        sizes.append(len(found))
+    return words, np.fromiter(map(codes.__getitem__, words), np.int64, len(words)), np.array(sizes, dtype=np.int64)
 
 
 def runs_of(line: np.ndarray, step: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -168,33 +205,32 @@ def runs_of(line: np.ndarray, step: int) -> Iterator[tuple[int, np.ndarray]]:
 
 def train_copy(batches: Iterator[Sequence[str | None]], codes: Codes, rate: float = 0.05, step: int = 2048) -> tuple[np.ndarray, int]:
     """Train a copy of the network on every word of ``batches``, and count them."""
-    weights, total = initial_weights(), 0
-    seen = {name: np.full(shape, 1e-6, dtype=np.float32) for name, shape in SHAPES.items()}
+    weights, total = initial_weights(codes.digits), 0
+    seen = {name: np.full(table.shape, 1e-6, dtype=np.float32) for name, table in weights.items()}
     for texts in batches:
-        line, sizes = lined_up(texts, codes)
+        _, line, sizes = lined_up(texts, codes)
         for _, run in runs_of(line, step):
-            for name, gradient in gradients(weights, run, forward(weights, run)).items():
-                seen[name] += gradient**2
-                weights[name] += rate * gradient / np.sqrt(seen[name])
+            for name, (rows, gradient) in gradients(weights, run, forward(weights, run)).items():
+                seen[name][rows] += gradient**2
+                weights[name][rows] += rate * gradient / np.sqrt(seen[name][rows])
         total += int(sizes.sum())
     return packed(weights), total
 
 
-def log_likelihoods(weights: dict[str, np.ndarray], texts: Sequence[str | None], codes: Codes) -> tuple[np.ndarray, np.ndarray]:
-    """Summed log-probability of each text's words, and their number."""
-    line, sizes = lined_up(texts, codes)
+def log_likelihoods(weights: dict[str, np.ndarray], line: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Summed log-probability of the codes of each text in ``line``."""
     sums = np.zeros(len(line) + 1)
     for start, part in runs_of(line, 2048):
-        run, rows = forward(weights, part), np.arange(len(part) - 2 * SIDE)
-        likely = run.first[rows, run.codes // DIGITS] * run.second[rows, run.codes % DIGITS]
-        sums[start + 1 : start + 1 + len(rows)] = np.where(run.inside, np.log(likely + 1e-30), 0)
+        run, places = forward(weights, part), np.arange(len(part) - 2 * SIDE)
+        likely = np.prod([level.likely[places, level.digit] for level in run.levels], axis=0)
+        sums[start + 1 : start + 1 + len(places)] = np.where(run.inside, np.log(likely + 1e-30), 0)
     sums = np.cumsum(sums)
     ends = np.cumsum(sizes + SIDE) - SIDE
-    return sums[ends] - sums[ends - sizes], sizes
+    return sums[ends] - sums[ends - sizes]
 
 
-def frequent_words(docs: DataFrame, n: int) -> list[str]:
-    """The ``n`` words that occur most often in all documents."""
+def word_counts(docs: DataFrame) -> DataFrame:
+    """How often each ``word`` occurs in all documents, ``n``."""
 
     def count(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in tables:
@@ -204,8 +240,23 @@ def frequent_words(docs: DataFrame, n: int) -> list[str]:
             yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
 
     counted = docs.select("text").mapInArrow(count, "word string, n long")
-    top = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(n)
-    return [row.word for row in top.collect()]
+    return counted.groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def least_uses(n_words: int) -> float:
+    """How often a word must occur among ``n_words`` for a code of its own.
+
+    The bound grows with the square root of the corpus, and so does the number of words above it: each
+    has more to learn from in a larger corpus, and the network still fits into one task.
+    """
+    return math.sqrt(n_words) / 32
+
+
+def rare_shares(rare: DataFrame, n_codes: int) -> DataFrame:
+    """The logarithm of each rare word's share in the uses of its code, ``log_share``."""
+    coded = rare.withColumn("code", F.crc32(F.col("word").cast("binary")) % n_codes)
+    totals = coded.groupBy("code").agg(F.sum("n").alias("of_code"))
+    return coded.join(F.broadcast(totals), "code").select("word", F.log(F.col("n") / F.col("of_code")).alias("log_share"))
 
 
 def train_network(docs: DataFrame, frequent: Sequence[str]) -> dict[str, np.ndarray]:
@@ -214,13 +265,16 @@ def train_network(docs: DataFrame, frequent: Sequence[str]) -> dict[str, np.ndar
     def train(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, n = train_copy((t.column(0).to_pylist() for t in tables), Codes(frequent))
         if n:
-            yield pa.RecordBatch.from_arrays([pa.array([values.tolist()], pa.list_(pa.float32())), pa.array([n], pa.int64())], ["weights", "n"])
+            whole = pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values, pa.float32()))
+            yield pa.RecordBatch.from_arrays([whole, pa.array([n], pa.int64())], ["weights", "n"])
 
     copies = docs.select("text").mapInArrow(train, "weights array<float>, n long")
     parts = copies.select("n", F.posexplode("weights").alias("place", "value"))
     mean = (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("value")
-    rows = parts.groupBy("place").agg(mean).collect()
-    return unpacked([r.value for r in sorted(rows, key=lambda r: r.place)]) if rows else initial_weights()
+    found, digits = parts.groupBy("place").agg(mean).toArrow(), digits_for(len(frequent))
+    if not found.num_rows:
+        return initial_weights(digits)
+    return unpacked(found.column("value").to_numpy()[np.argsort(found.column("place").to_numpy())], digits)
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -230,18 +284,34 @@ def score_documents(docs: DataFrame) -> DataFrame:
     Null and empty texts have no words, a sum of 0 and no mean; repeated rows score alike; an empty
     table gives an empty result; other columns are ignored.
     """
-    frequent = frequent_words(docs, CODES - RARE_CODES)
+    counts = stored(word_counts(docs), "words")
+    least = least_uses(counts.agg(F.sum("n")).first()[0] or 0)
+    top = counts.where(F.col("n") >= least).toArrow().to_pylist()
+    frequent = [row["word"] for row in sorted(top, key=lambda row: (-row["n"], row["word"]))]
     weights = train_network(docs, frequent)
 
     def score(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = Codes(frequent)
         for table in tables:
-            sums, sizes = log_likelihoods(weights, table.column(1).to_pylist(), codes)
-            means = pa.array(sums / np.maximum(sizes, 1), mask=sizes == 0)
-            yield pa.RecordBatch.from_arrays([table.column(0), pa.array(sizes), pa.array(sums), means], ["doc_id", "n_words", "log_likelihood", "per_word"])
+            words, line, sizes = lined_up(table.column(1).to_pylist(), codes)
+            places = np.flatnonzero(line < codes.rare)
+            ends = np.searchsorted(places, np.cumsum(np.append(SIDE, sizes + SIDE)))
+            rare = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array([words[i] for i in places.tolist()], pa.string()))
+            sums = pa.array(log_likelihoods(weights, line, sizes))
+            yield pa.RecordBatch.from_arrays([table.column(0), pa.array(sizes), sums, rare], ["doc_id", "n_words", "of_codes", "rare"])
 
     cut = docs.select(F.col("doc_id").cast("long"), "text")
-    return cut.mapInArrow(score, "doc_id long, n_words long, log_likelihood double, per_word double")
+    scored = cut.mapInArrow(score, "doc_id long, n_words long, of_codes double, rare array<string>")
+    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
+    shares = rare_shares(counts.where(F.col("n") < least), rare_codes(len(frequent)))
+    within = scored.select("row", F.explode("rare").alias("word")).join(shares, "word").groupBy("row").agg(F.sum("log_share").alias("within"))
+    total = F.col("of_codes") + F.coalesce("within", F.lit(0.0))
+    return scored.join(within, "row", "left").select(
+        "doc_id",
+        "n_words",
+        total.alias("log_likelihood"),
+        F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("per_word"),
+    )
 
 
 def document_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import zlib
 
 import duckdb
 import numpy as np
@@ -239,6 +240,29 @@ def test_likelihood_prefers_word_order_it_has_seen(spark):
     assert (scores[2000].n_words, scores[2000].log_likelihood, scores[2000].per_word) == (0, 0.0, None)
 
 
+def test_edges_keep_their_code_when_remembered_words_are_dropped():
+    codes = pseudo_likelihood.Codes(["a"], most_words=2)
+    words, line, sizes = pseudo_likelihood.lined_up(["a b c d", None, "e f a"], codes)
+    assert [code == codes.edge for code in line] == [word == "" for word in words]
+    assert sizes.tolist() == [4, 0, 3]
+
+
+def test_rare_words_divide_the_probability_of_their_code_by_their_uses(spark):
+    known, once = [f"known{i}" for i in range(1500)], [f"once{i}" for i in range(1500)]
+    rows = [*enumerate(known * 4 + once), *((None, "the " * 300) for _ in range(110)), (None, "the")]
+    scores = pseudo_likelihood.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(scores) == len(rows)
+    likely = {rows[r.doc_id][1]: np.exp(r.log_likelihood) for r in scores if r.doc_id is not None}
+    likely["the"] = next(np.exp(r.log_likelihood) for r in scores if r.n_words == 1 and r.doc_id is None)
+    assert len(likely) == 3001
+    assert sum(likely.values()) < 1.001
+    per_use = {}
+    for uses, words in ((4, known), (1, once)):
+        for word in words:
+            per_use.setdefault(zlib.crc32(word.encode()) % pseudo_likelihood.rare_codes(1), []).append(likely[word] / uses)
+    assert all(max(shares) == pytest.approx(min(shares), rel=1e-3) for shares in per_use.values())
+
+
 @given(st.lists(st.text("ab", max_size=25), min_size=1, max_size=5), st.integers(1, 7))
 def test_run_index_finds_repeated_strings(texts, length):
     data = [text.encode() for text in texts]
