@@ -3,12 +3,17 @@
 Poor and toxic documents go first, then exact and near copies, then what holds benchmark passages;
 the rest is tokenised. Each stage reads what the one before it wrote, so a failed run can be taken up
 again from the last table.
+
+Ids may be missing or repeated, so stages decide on rows, not on ids. Ids only choose which of several
+copies stays: the smallest, and a missing one last.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marquee.llm.components import stored
 from marquee.llm.content_dedup import exact_duplicates
 from marquee.llm.decontaminate import contamination
 from marquee.llm.jaccard_join import similar_documents
@@ -18,6 +23,21 @@ from marquee.llm.tables import read_documents
 from marquee.session import fresh_dir, table_path
 
 
+def by_id() -> Column:
+    """What orders rows by ``doc_id``, missing ids last, and tells rows of one id apart."""
+    return F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row_key")
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` for each row, stored so that every later read finds the same keys."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+
+
+def rows_with(keyed: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` whose ``row_key`` is in ``keys``, without it."""
+    return keyed.join(keys, "row_key", "left_semi").drop("row_key")
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
     return keep_good(docs, spark.read.parquet(table_path(sf_dir, "labels")))
@@ -25,20 +45,25 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that is equal but for white space."""
-    return docs.join(exact_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    keyed = with_row_keys(docs)
+    found = exact_duplicates(keyed.select(by_id().alias("doc_id"), "text"))
+    return rows_with(keyed, found.where("kept").select("doc_id.row_key"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group linked by 80 % of their five-word shingles."""
-    first = similar_documents(docs).where("component_id = doc_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    keyed = with_row_keys(docs)
+    groups = similar_documents(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(keyed.select("row_key", "doc_id"), "row_key")
+    return rows_with(keyed, groups.groupBy("component_id").agg(F.min(by_id()).alias("first")).select("first.row_key"))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth lies inside benchmark passages."""
     benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    clean = contamination(docs, benchmark).where("NOT contaminated").select("doc_id")
-    return docs.join(clean, "doc_id", "left_semi")
+    keyed = with_row_keys(docs)
+    found = contamination(keyed.select(F.col("row_key").alias("doc_id"), "text"), benchmark)
+    return rows_with(keyed, found.where("NOT contaminated").select(F.col("doc_id").alias("row_key")))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,3 +15,27 @@ def test_stages_keep_columns_and_only_drop_rows(spark, sf001):
         assert kept_ids and kept_ids <= ids
         docs, ids = kept, kept_ids
     assert {row.doc_id for row in corpus_pipeline.run(spark, sf001).collect()} == ids
+
+
+def test_missing_and_repeated_ids_lose_no_text_and_keep_no_copy(spark, sf001):
+    long = " ".join(f"word{i}" for i in range(100))
+    rows = [
+        (None, "one text without id"),
+        (None, "another text without id"),
+        (5, "a repeated row"),
+        (5, "a repeated row"),
+        (5, "another text of this id"),
+        (None, "equal texts"),
+        (8, "equal texts"),
+        (7, "equal texts"),
+        (None, long),
+        (9, f"{long} x"),
+        (4, f"{long} y"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    once = [rows[i] for i in (0, 1, 2, 4, 7, 8, 9, 10)]
+    apart = [rows[i] for i in (0, 1, 2, 4, 7, 10)]
+    for (_, stage), expected in zip(corpus_pipeline.STAGES[1:4], (once, apart, apart), strict=True):
+        docs = stage(spark, docs, sf001)
+        assert sorted(map(tuple, docs.collect()), key=str) == sorted(expected, key=str)
+        docs = spark.createDataFrame(docs.toArrow())
