@@ -1,7 +1,12 @@
-"""Reading the text tables."""
+"""Reading the text tables, and passing their texts to Python in pieces of bounded size."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.session import table_path
@@ -11,3 +16,19 @@ from marquee.sources.tables import spread
 def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored documents, spread over the cluster when the table has few scan tasks."""
     return spread(spark.read.parquet(table_path(base_dir, "documents")))
+
+
+def text_slices(tables: Iterable[pa.RecordBatch], column: int, most_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+    """The rows of ``tables`` in order, in slices whose texts in ``column`` take up to ``most_bytes``.
+
+    A longer text has a slice of its own. Texts become Python objects a slice at a time, so a task's
+    memory does not follow the number of rows in an Arrow batch.
+    """
+    for table in tables:
+        sizes = pc.fill_null(pc.binary_length(table.column(column)), 0).to_numpy(zero_copy_only=False)
+        ends, start = np.cumsum(sizes, dtype=np.int64), 0
+        while start < table.num_rows:
+            before = ends[start] - sizes[start]
+            stop = max(start + 1, int(np.searchsorted(ends, before + most_bytes, side="right")))
+            yield table.slice(start, stop - start)
+            start = stop
