@@ -14,6 +14,8 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.scoring import dot
+
 
 def fit_als(
     ratings: DataFrame,
@@ -90,23 +92,22 @@ def _solve(rank: int):
     return solve
 
 
-def implicit_user_step(
+def user_equations(
     ratings: DataFrame,
     items: DataFrame,
     rank: int,
     alpha: float = 1.0,
     reg_param: float = 0.001,
 ) -> DataFrame:
-    """One implicit-feedback half step: each user's vector against fixed item vectors.
+    """The linear equations that give each user's implicit-feedback vector: ``user_id``, ``lhs``, ``rhs``.
 
-    For every user with at least one rating of an item that has a vector, solves
+    For every user with at least one rating of an item that has a vector, the user's vector ``x`` solves
     ``(G + sum alpha*|r| y y^T + lambda*p I) x = sum over r > 0 of (1 + alpha*r) y`` where ``G``
     is the sum of ``y y^T`` over all items with vectors, the sums run over that user's rating rows
-    (repeats included) and ``p`` counts the positive ones. Returns ``(user_id, features)``.
+    (repeats included) and ``p`` counts the positive ones. ``lhs`` is the matrix by rows.
 
     The Gram matrix is one small aggregate; the per-user sums are a grouped aggregate after a
-    join with the item vectors, so each user's rows are reduced in place before the shuffle;
-    only the final ``rank`` x ``rank`` solves run in vectorised numpy.
+    join with the item vectors, so each user's rows are reduced in place before the shuffle.
     """
     y = F.col("y")
     idx = [(i, j) for i in range(rank) for j in range(rank)]
@@ -127,5 +128,51 @@ def implicit_user_step(
             for i, j in idx
         ]
     )
-    rhs = F.array(*[F.col(f"b{i}") for i in range(rank)])
-    return per_user.select("user_id", _solve(rank)(lhs, rhs).alias("features"))
+    return per_user.select("user_id", lhs.alias("lhs"), F.array(*[F.col(f"b{i}") for i in range(rank)]).alias("rhs"))
+
+
+def implicit_user_step(
+    ratings: DataFrame,
+    items: DataFrame,
+    rank: int,
+    alpha: float = 1.0,
+    reg_param: float = 0.001,
+) -> DataFrame:
+    """One implicit-feedback half step: each user's vector ``features`` against fixed item vectors.
+
+    Only the final ``rank`` x ``rank`` solves of :func:`user_equations` run in vectorised numpy.
+    """
+    equations = user_equations(ratings, items, rank, alpha, reg_param)
+    return equations.select("user_id", _solve(rank)("lhs", "rhs").alias("features"))
+
+
+def score_contributions(
+    recs: DataFrame,
+    ratings: DataFrame,
+    items: DataFrame,
+    rank: int,
+    alpha: float = 1.0,
+    reg_param: float = 0.001,
+) -> DataFrame:
+    """Split the score of each recommendation into what each of the user's own ratings adds to it.
+
+    ``recs`` holds ``user_id, rank, item_id, score``, a short list per user; ``ratings`` all training
+    rows of these users. A user's vector is the solution of their equations, whose right side is a sum
+    over the films they rated above 0. Solving for one rated film at a time gives its share of the
+    vector, and the dot product with a recommended film's vector its share of that film's score.
+
+    Adds ``rated_item_id`` and ``contribution``, which may be negative; repeated ratings of an item are
+    one row. For one user and item the contributions add up to the score of the user's exact vector.
+    """
+    vectors = items.select(F.col("id").alias("item_id"), F.col("features").cast("array<double>").alias("y"))
+    weight = F.sum(1 + F.lit(alpha) * F.col("rating")).alias("weight")
+    rated = ratings.where("rating > 0").groupBy("user_id", "item_id").agg(weight).join(vectors, "item_id")
+    equations = user_equations(ratings, items, rank, alpha, reg_param).select("user_id", "lhs")
+    part = rated.join(equations, "user_id").select(
+        "user_id", F.col("item_id").alias("rated_item_id"), "weight", _solve(rank)("lhs", "y").alias("x")
+    )
+    # A user's list travels as one row, so a user with very many ratings can be split over tasks.
+    lists = recs.join(vectors, "item_id").groupBy("user_id").agg(F.collect_list(F.struct("rank", "item_id", "score", "y")).alias("list"))
+    return part.join(lists, "user_id").select("user_id", "rated_item_id", "weight", "x", F.inline("list")).select(
+        *recs.columns, "rated_item_id", (F.col("weight") * dot("x", "y")).alias("contribution")
+    )

@@ -54,9 +54,11 @@ def preview(scored: DataFrame, n: int = 5) -> DataFrame:
     return scored.orderBy("user_id", "item_id", "rating").limit(n)
 
 
-def _pair_top_k(q_ids, q_feat, c_ids, c_feat, k: int, exclude_self: bool) -> pd.DataFrame | None:
+def _pair_top_k(q_ids, q_feat, c_ids, c_feat, k: int, exclude_self: bool, hidden=None) -> pd.DataFrame | None:
     """Each query's ``k`` best candidates of one (query block, candidate block) pair.
 
+    ``hidden`` names candidates that a query must not get: an array of query positions and one of ids.
+
     Scores are one matrix product. Ties are broken by smaller candidate id, and every candidate
     tied with the k-th best score is considered before cutting, so the result is exact however
     the candidates were split into blocks.
@@ -72,6 +74,12 @@ def _pair_top_k(q_ids, q_feat, c_ids, c_feat, k: int, exclude_self: bool) -> pd.
     allowed = np.ones_like(scores, dtype=bool)
     if exclude_self:
         allowed &= q_ids[:, None] != c_ids[None, :]
+    if hidden is not None:
+        rows, ids = hidden
+        order = np.argsort(c_ids)
+        at = order[np.minimum(np.searchsorted(c_ids, ids, sorter=order), len(c_ids) - 1)]
+        found = c_ids[at] == ids
+        allowed[rows[found], at[found]] = False
     masked = np.where(allowed, scores, -np.inf)
     kk = min(k, len(c_ids))
     # k-th best score per query; keep everything at or above it, then sort exactly.
@@ -135,10 +143,14 @@ def _streamed_top_k(k: int, exclude_self: bool, block_rows: int):
     """Per task: each query's ``k`` best candidates, for rows sorted so that a cell's queries come
     before its candidates. Queries are held; candidates pass by, a block at a time."""
 
-    def flat(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        return rows["id"].to_numpy(dtype=np.int64), np.concatenate(rows["features"].to_numpy())
+    def flat(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, tuple | None]:
+        hidden = None
+        if "hidden" in rows and not rows["is_candidate"].iloc[0]:
+            lists = rows["hidden"].to_numpy()
+            hidden = np.repeat(np.arange(len(rows)), [len(ids) for ids in lists]), np.concatenate(lists).astype(np.int64)
+        return rows["id"].to_numpy(dtype=np.int64), np.concatenate(rows["features"].to_numpy()), hidden
 
-    def cut(rows: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def cut(rows: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, tuple | None]]:
         for at in range(0, len(rows), block_rows):
             yield flat(rows.iloc[at : at + block_rows])
 
@@ -153,9 +165,9 @@ def _streamed_top_k(k: int, exclude_self: bool, block_rows: int):
                     queries += cut(rows)
                     best += [None] * (len(queries) - len(best))
                     continue
-                for c_ids, c_feat in cut(rows):
-                    for i, (q_ids, q_feat) in enumerate(queries):
-                        part = _pair_top_k(q_ids, q_feat, c_ids, c_feat, k, exclude_self)
+                for c_ids, c_feat, _ in cut(rows):
+                    for i, (q_ids, q_feat, hidden) in enumerate(queries):
+                        part = _pair_top_k(q_ids, q_feat, c_ids, c_feat, k, exclude_self, hidden)
                         best[i] = part if best[i] is None else _keep_best(pd.concat([best[i], part]), k)
         yield from (part for part in best if part is not None)
 
@@ -167,7 +179,9 @@ def _cells(queries: DataFrame, candidates: DataFrame, n_groups: int, n_runs: int
 
     def side(df: DataFrame, cells, is_candidate: bool) -> DataFrame:
         features = F.col("features").cast("array<double>").alias("features")
-        return df.select(F.explode(cells).alias("cell"), F.lit(is_candidate).alias("is_candidate"), "id", features)
+        hidden = [F.lit(None).cast("array<bigint>").alias("hidden") if is_candidate else F.col("hidden")]
+        hidden = hidden if "hidden" in queries.columns else []
+        return df.select(F.explode(cells).alias("cell"), F.lit(is_candidate).alias("is_candidate"), "id", features, *hidden)
 
     group, run = (F.pmod(F.xxhash64("id"), F.lit(n)) for n in (n_groups, n_runs))
     of_group = F.transform(F.sequence(F.lit(0), F.lit(n_runs - 1)), lambda r: group * n_runs + r)
@@ -203,7 +217,8 @@ def top_k_by_dot(
     """Exact top-``k`` candidates per query vector by dot product, ties by smaller candidate id.
 
     Both inputs are ``(id, features)`` tables. Returns ``(query_id, rank, cand_id, score)`` with
-    ``min(k, candidates)`` rows per query (one fewer candidate with ``exclude_self``).
+    ``min(k, candidates)`` rows per query (one fewer candidate with ``exclude_self``). Queries may have
+    a column ``hidden``, an array of the candidate ids that each must not get.
 
     No query row is ever paired with a candidate row outside a block's matrix product.
 
@@ -225,7 +240,8 @@ def top_k_by_dot(
     cores = spark.sparkContext.defaultParallelism
     n_cb = math.ceil(n_cand / block_rows)
     n_qb = math.ceil(n_query / block_rows)
-    if n_cand * (dim * 8 + 16) <= broadcast_limit_bytes and n_qb >= (min_query_blocks or cores):
+    few = n_cand * (dim * 8 + 16) <= broadcast_limit_bytes and "hidden" not in queries.columns
+    if few and n_qb >= (min_query_blocks or cores):
         query_blocks = _blocks(queries, n_qb, "q").withColumn(
             "cb", F.explode(F.sequence(F.lit(0), F.lit(n_cb - 1)).cast("array<bigint>"))
         )

@@ -28,7 +28,7 @@ from marquee.operators.recommend import (
 from marquee.plans.common import RATING_COLUMNS, book_ratings, film_ratings
 from marquee.session import fresh_dir
 from marquee.sources.jsonl import write_film_json
-from marquee.sources.tables import read_table
+from marquee.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -216,6 +216,26 @@ def approx_similar_films(
     return approx_similar_items(fitted.items, k)
 
 
+def fit_with_requests(
+    spark: SparkSession, base_dir: str, out: str, settings: ImplicitSettings = ImplicitSettings()
+) -> tuple[FittedFactors, DataFrame, DataFrame]:
+    """One fit on the training side of the film split and every parsed request rating (duplicates kept).
+
+    Stores the request ratings and, aside, malformed requests and entries below ``out``. Returns the
+    factors, the training rows, and the vectors of the users who sent requests.
+    """
+    entries = rq.request_entries(read_table(spark, base_dir, "rating_requests"))
+    entries = write_table(entries, f"{out}/request_entries")
+    rq.parsed_request_ratings(entries).write.parquet(f"{out}/request_ratings")
+    rq.rejected_request_input(entries).write.parquet(f"{out}/rejected_requests")
+    asked = spark.read.parquet(f"{out}/request_ratings")
+    train, _ = store_split(film_ratings(spark, base_dir, RATING_COLUMNS), out)
+    training = train.select(*RATING_COLUMNS).unionByName(asked.select(*RATING_COLUMNS))
+    fitted = fit_and_store(training, out, settings)
+    new_users = asked.select(F.col("user_id").alias("id")).distinct()
+    return fitted, training, fitted.users.join(new_users, "id", "left_semi")
+
+
 def new_user_recommendations(
     spark: SparkSession,
     base_dir: str,
@@ -231,18 +251,8 @@ def new_user_recommendations(
     records and one JSON Lines object per recommended film.
     """
     out = out_dir.rstrip("/") if out_dir else fresh_dir(spark, "new_user_recommendations")
-    entries = rq.request_entries(read_table(spark, base_dir, "rating_requests"))
-    rq.parsed_request_ratings(entries).write.parquet(f"{out}/request_ratings")
-    rq.rejected_request_input(entries).write.parquet(f"{out}/rejected_requests")
-    asked = spark.read.parquet(f"{out}/request_ratings")
-    train, _ = store_split(film_ratings(spark, base_dir, RATING_COLUMNS), out)
-    training = train.select("user_id", "item_id", "rating").unionByName(
-        asked.select("user_id", "item_id", "rating")
-    )
-    fitted = fit_and_store(training, out, settings)
-    new_users = asked.select(F.col("user_id").alias("id")).distinct()
-    wanted = fitted.users.join(new_users, "id", "left_semi")
-    recs = recommend_items(wanted, fitted.items, k)
+    fitted, _, new_users = fit_with_requests(spark, base_dir, out, settings)
+    recs = recommend_items(new_users, fitted.items, k)
     details = film_details(
         read_table(spark, base_dir, "films"),
         read_table(spark, base_dir, "links"),

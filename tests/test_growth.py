@@ -69,10 +69,11 @@ def test_rare_heavy_hitters_keep_their_bound(spark):
 def test_bodies_that_are_not_one_json_object_are_set_aside(spark):
     good = '{"films": {"1": "4", "1": "5", "2": 3}}'
     bodies = [good, '{"films":{"1":"4"}} trailing', '{"films":{"1":"4"}} {"films":{"2":"4"}}', "NaN", "", None, "[]", good + "," + good]
+    bodies += [good + end for end in ("] junk", "]", "},{", ',{"end":"x"}]', "\n]\n[")] + ["[" + good, '{"films":{"1":"4"},"end":"x"}}']
     requests = spark.createDataFrame(enumerate(bodies), "user_id long, body string").withColumn("requested_at", F.current_timestamp())
     entries = request_entries(requests)
     assert rows(parsed_request_ratings(entries).select("user_id", "item_id", "rating")) == [(0, 1, 5.0), (0, 2, 3.0)]
-    assert rows(rejected_request_input(entries).where("reason = 'body'").select("user_id")) == [(i,) for i in range(1, 8)]
+    assert rows(rejected_request_input(entries).where("reason = 'body'").select("user_id")) == [(i,) for i in range(1, len(bodies))]
 
 
 def test_text_files_count_lines_at_every_kind_of_line_end(spark, scratch_dir):
