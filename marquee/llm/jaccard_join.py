@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components, stored
-from marquee.llm.tables import read_documents
+from marquee.llm.tables import read_documents, text_slices
 
 MISS = 1e-10
 HASHES_PER_BUCKET = 3
@@ -34,7 +34,7 @@ TILE_ROWS, TILE_SHINGLES = 4000, 4_000_000
 class WordHashes(dict):
     """The 64-bit hash of each word, remembered for up to ``most_words`` words."""
 
-    most_words = 400_000
+    most_words = 200_000
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.most_words:
@@ -91,7 +91,7 @@ def signatures(docs: DataFrame, length: int, percent: int) -> DataFrame:
 
     def batches(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for table in tables:
+        for table in text_slices(tables, 1):
             sizes, digests, keys = [], [], []
             for text in table.column(1).to_pylist():
                 shingles = shingle_set(text, length, hashes)
@@ -156,7 +156,7 @@ def compare_tiles(members: DataFrame, texts: DataFrame, length: int, percent: in
             found = list(tile_links(ids, groups, [row[2] for row in rows], percent)) if len(rows) > 1 else []
             return pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in found], schema=LINKS)
 
-        for table in tables:
+        for table in text_slices(tables, 3):
             for at, doc_id, group, text in zip(*(c.to_pylist() for c in table.columns), strict=True):
                 if at != tile:
                     if len(rows) > 1:

@@ -22,7 +22,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import read_documents
+from marquee.llm.tables import read_documents, text_slices
 
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
@@ -40,7 +40,7 @@ class Vocabulary(dict):
     As a mapping it gives the ids of a chunk of text, and remembers up to ``most_chunks`` of them.
     """
 
-    def __init__(self, model_file: str, most_chunks: int = 600_000) -> None:
+    def __init__(self, model_file: str, most_chunks: int = 300_000) -> None:
         super().__init__()
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
@@ -156,7 +156,7 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
 
     def batches(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = vocabulary(model_file)
-        for table in tables:
+        for table in text_slices(tables, 1):
             ids = [encode(text or "", vocab) for text in table.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([table.column(0), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
 
@@ -184,7 +184,7 @@ def token_report(docs: DataFrame, model_file: str) -> DataFrame:
 
     def batches(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = vocabulary(model_file)
-        for table in tables:
+        for table in text_slices(tables, 1):
             ids = [encode(text or "", vocab) for text in table.column(1).to_pylist()]
             columns = [
                 table.column(0),

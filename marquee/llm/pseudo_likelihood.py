@@ -5,7 +5,7 @@ Its log-probabilities, summed over all positions, are the document's pseudo-log-
 text scores high, shuffled or garbled text low.
 
 All documents take part twice before any is scored. Their word counts choose the vocabulary, and
-every scan task trains a copy of the network on its documents, from the same start; the copies,
+every training task trains a copy of the network on its documents, from the same start; the copies,
 weighted by their words, are averaged.
 
 Words used often enough to learn from have a code of their own, and their number grows with the
@@ -30,12 +30,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.components import stored
-from marquee.llm.tables import read_documents
+from marquee.llm.tables import read_documents, text_slices
 
 LEVELS = 3
 SIZE = 16
 SIDE = 2
 OFFSETS = [*range(-SIDE, 0), *range(1, SIDE + 1)]
+# How many copies of the network each core trains, and how many weights travel together.
+COPIES_PER_CORE, PART = 4, 1 << 14
 
 
 def rare_codes(n_frequent: int) -> int:
@@ -62,7 +64,7 @@ def shapes(digits: int) -> dict[str, tuple[int, ...]]:
 class Codes(dict):
     """The code of each word: frequent words have their own, rare ones share one by hash, and "" is an edge."""
 
-    def __init__(self, frequent: Sequence[str], most_words: int = 400_000) -> None:
+    def __init__(self, frequent: Sequence[str], most_words: int = 200_000) -> None:
         super().__init__()
         self.rare, self.digits = rare_codes(len(frequent)), digits_for(len(frequent))
         self.edge = self.digits**LEVELS
@@ -203,7 +205,7 @@ def runs_of(line: np.ndarray, step: int) -> Iterator[tuple[int, np.ndarray]]:
         yield start, line[start : start + step + 2 * SIDE]
 
 
-def train_copy(batches: Iterator[Sequence[str | None]], codes: Codes, rate: float = 0.05, step: int = 2048) -> tuple[np.ndarray, int]:
+def train_copy(batches: Iterator[Sequence[str | None]], codes: Codes, rate: float = 0.05, step: int = 4096) -> tuple[np.ndarray, int]:
     """Train a copy of the network on every word of ``batches``, and count them."""
     weights, total = initial_weights(codes.digits), 0
     seen = {name: np.full(table.shape, 1e-6, dtype=np.float32) for name, table in weights.items()}
@@ -235,8 +237,9 @@ def word_counts(docs: DataFrame) -> DataFrame:
     def count(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in tables:
             counts: Counter[str] = Counter()
-            for text in table.column(0).to_pylist():
-                counts.update(words_of(text))
+            for part in text_slices([table], 0):
+                for text in part.column(0).to_pylist():
+                    counts.update(words_of(text))
             yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
 
     counted = docs.select("text").mapInArrow(count, "word string, n long")
@@ -260,21 +263,43 @@ def rare_shares(rare: DataFrame, n_codes: int) -> DataFrame:
 
 
 def train_network(docs: DataFrame, frequent: Sequence[str]) -> dict[str, np.ndarray]:
-    """Average of the copies that the tasks train, weighted by their words."""
+    """Average of the copies that the tasks train, weighted by their words.
+
+    The number of copies follows the cluster, not the corpus, so each learns from a fair share of it.
+    They travel in parts, and every part is added up in one place.
+    """
 
     def train(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values, n = train_copy((t.column(0).to_pylist() for t in tables), Codes(frequent))
+        values, n = train_copy((t.column(0).to_pylist() for t in text_slices(tables, 0)), Codes(frequent))
         if n:
-            whole = pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values, pa.float32()))
-            yield pa.RecordBatch.from_arrays([whole, pa.array([n], pa.int64())], ["weights", "n"])
+            yield in_parts({at // PART: n * values[at : at + PART].astype(np.float64) for at in range(0, len(values), PART)}, n)
 
-    copies = docs.select("text").mapInArrow(train, "weights array<float>, n long")
-    parts = copies.select("n", F.posexplode("weights").alias("place", "value"))
-    mean = (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("value")
-    found, digits = parts.groupBy("place").agg(mean).toArrow(), digits_for(len(frequent))
+    def add(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        total: Counter[int] = Counter()
+        for table in tables:
+            for at in range(table.num_rows):
+                part, n, values = (table.column(i)[at] for i in range(3))
+                values = values.values.to_numpy()
+                sums[part.as_py()] = sums.get(part.as_py(), 0) + values
+                total[part.as_py()] += n.as_py()
+        if sums:
+            yield in_parts({part: values / total[part] for part, values in sums.items()}, 1)
+
+    schema = "part int, n long, sums array<double>"
+    copies = docs.select("text").coalesce(COPIES_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism)
+    found = copies.mapInArrow(train, schema).repartition("part").mapInArrow(add, schema).toArrow().sort_by("part")
+    digits = digits_for(len(frequent))
     if not found.num_rows:
         return initial_weights(digits)
-    return unpacked(found.column("value").to_numpy()[np.argsort(found.column("place").to_numpy())], digits)
+    return unpacked(found.column("sums").combine_chunks().flatten().to_numpy(), digits)
+
+
+def in_parts(parts: dict[int, np.ndarray], n: int) -> pa.RecordBatch:
+    """Parts of a network's weights as rows, with the number of words behind them."""
+    ends = pa.array(np.cumsum([0, *map(len, parts.values())]), pa.int32())
+    sums = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(list(parts.values()))))
+    return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array([n] * len(parts), pa.int64()), sums], ["part", "n", "sums"])
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -292,7 +317,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     def score(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = Codes(frequent)
-        for table in tables:
+        for table in text_slices(tables, 1):
             words, line, sizes = lined_up(table.column(1).to_pylist(), codes)
             places = np.flatnonzero(line < codes.rare)
             ends = np.searchsorted(places, np.cumsum(np.append(SIDE, sizes + SIDE)))

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import read_documents
+from marquee.llm.tables import read_documents, text_slices
 from marquee.session import table_path
 
 GOOD, BAD, ABSTAIN = 0, 1, -1
@@ -122,7 +122,7 @@ class WordTable(dict):
     Words are looked up once and kept, up to ``most_words`` of them.
     """
 
-    def __init__(self, lexicon: frozenset[str], hashed: int, most_words: int = 500_000) -> None:
+    def __init__(self, lexicon: frozenset[str], hashed: int, most_words: int = 200_000) -> None:
         super().__init__()
         self.lexicon, self.hashed, self.most_words = lexicon, hashed, most_words
 
@@ -251,7 +251,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 3000) ->
     scorer = train(training_rows(docs, labels, most_rows))
 
     def batches(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in tables:
+        for table in text_slices(tables, 1):
             scores = [scorer.margin(text) for text in table.column(1).to_pylist()]
             rejected = pa.array([s > 0 for s in scores], pa.bool_())
             yield pa.RecordBatch.from_arrays([table.column(0), pa.array(scores, pa.float64()), rejected], ["doc_id", "score", "rejected"])
@@ -264,12 +264,14 @@ def keep_good(docs: DataFrame, labels: DataFrame, most_rows: int = 3000) -> Data
     """The rows of ``docs`` that ``judge_quality`` does not reject, with all their columns."""
     scorer = train(training_rows(docs, labels, most_rows))
 
-    def batches(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in tables:
-            texts = table.column(table.schema.get_field_index("text")).to_pylist()
-            yield table.filter(pa.array([scorer.margin(text) <= 0 for text in texts], pa.bool_()))
+    # Only texts go to Python; the other columns wait in Spark.
+    @F.arrow_udf("boolean")
+    def good(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            slices = text_slices([pa.RecordBatch.from_arrays([texts], ["text"])], 0)
+            yield pa.array([scorer.margin(text) <= 0 for part in slices for text in part.column(0).to_pylist()], pa.bool_())
 
-    return docs.mapInArrow(batches, docs.schema)
+    return docs.where(good("text"))
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:

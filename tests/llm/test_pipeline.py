@@ -32,10 +32,17 @@ def test_missing_and_repeated_ids_lose_no_text_and_keep_no_copy(spark, sf001):
         (9, f"{long} x"),
         (4, f"{long} y"),
     ]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    # Columns named like what the stages add.
+    docs = spark.createDataFrame([(*row, "k", "r") for row in rows], "doc_id long, text string, row_key string, row string")
     once = [rows[i] for i in (0, 1, 2, 4, 7, 8, 9, 10)]
     apart = [rows[i] for i in (0, 1, 2, 4, 7, 10)]
     for (_, stage), expected in zip(corpus_pipeline.STAGES[1:4], (once, apart, apart), strict=True):
         docs = stage(spark, docs, sf001)
-        assert sorted(map(tuple, docs.collect()), key=str) == sorted(expected, key=str)
+        assert sorted(map(tuple, docs.collect()), key=str) == sorted([(*row, "k", "r") for row in expected], key=str)
         docs = spark.createDataFrame(docs.toArrow())
+
+
+def test_stages_give_nothing_for_an_empty_table(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, sf001).collect() == []
