@@ -8,7 +8,27 @@ from pyspark.sql import functions as F
 from marquee.functions.text import folded, strip_controls
 
 
-def similar_by_readers(ratings: DataFrame, k: int = 10) -> DataFrame:
+def pairs_of_readers(readers: DataFrame, block_books: int) -> DataFrame:
+    """How many readers each pair of books shares: ``book_id``, the greater ``other_book_id`` and ``n_shared``.
+
+    ``readers`` holds distinct ``user_id`` and ``book_id``. A reader's books are dealt to blocks of about
+    ``block_books``, and every pair of blocks meets under a key of its own, so the pairs of one very
+    busy reader arise in many tasks. Books of one block are paired where the block meets itself.
+    """
+    sizes = readers.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / block_books).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("book_id"), F.col("blocks")).cast("int")
+    dealt = readers.join(sizes, "user_id").withColumn("block", block)
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    met = dealt.select("user_id", "book_id", "block", other.alias("other")).select(
+        "user_id", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "book_id", "block"
+    )
+    others = met.withColumnsRenamed({"book_id": "other_book_id", "block": "other_block"})
+    pairs = met.join(others, ["user_id", "low", "high"])
+    pairs = pairs.where("book_id < other_book_id AND (low = high OR block <> other_block)")
+    return pairs.groupBy("book_id", "other_book_id").agg(F.count(F.lit(1)).alias("n_shared"))
+
+
+def similar_by_readers(ratings: DataFrame, k: int = 10, block_books: int = 1000) -> DataFrame:
     """For each book, the ``k`` others that share the largest part of its readers.
 
     A reader has rated the book above 0. ``similarity`` is the number of shared readers divided by
@@ -18,9 +38,7 @@ def similar_by_readers(ratings: DataFrame, k: int = 10) -> DataFrame:
     """
     readers = ratings.where("rating > 0").select("user_id", "book_id").distinct()
     sizes = readers.groupBy("book_id").agg(F.count(F.lit(1)).alias("n"))
-    others = readers.withColumnRenamed("book_id", "other_book_id")
-    shared = readers.join(others, "user_id").where("book_id < other_book_id")
-    shared = shared.groupBy("book_id", "other_book_id").agg(F.count(F.lit(1)).alias("n_shared"))
+    shared = pairs_of_readers(readers, block_books)
     either = F.col("n") + F.col("other_n") - F.col("n_shared")
     scored = (
         shared.join(sizes, "book_id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -119,12 +120,17 @@ def _sorted_neighbours(neighbours: int):
     return run
 
 
+def index_size(n_items: int) -> int:
+    """How many hash tables, and neighbours on each side, find nine in ten of the nearest items."""
+    return math.ceil(8 * max(1.0, n_items / 2000) ** (1 / 6))
+
+
 def approx_similar_items(
     items: DataFrame,
     k: int = 10,
-    n_tables: int = 8,
+    n_tables: int | None = None,
     n_bits: int = 16,
-    neighbours: int = 8,
+    neighbours: int | None = None,
     seed: int = 12345,
     rows_per_task: int = 200_000,
 ) -> DataFrame:
@@ -137,7 +143,9 @@ def approx_similar_items(
     and sorted in that order, and each item takes the ``neighbours`` items just before and after it in the same
     table as candidates - a fixed number per item and table, however many items share a
     signature, so no bucket ever emits all of its pairs. Range partitioning on a unique key splits even one very common signature over several tasks; items
-    at a task's edge find candidates on one side only. Candidates are then scored by exact
+    at a task's edge find candidates on one side only. The more items there are, the more of them lie
+    between an item and its true neighbours, so ``n_tables`` and ``neighbours`` grow with their number
+    unless they are given (:func:`index_size`). Candidates are then scored by exact
     cosine and the best ``k`` per item are kept (ties by smaller id).
     """
     import numpy as np
@@ -148,7 +156,8 @@ def approx_similar_items(
         return items.sparkSession.createDataFrame(
             [], "item_id bigint, rank int, similar_item_id bigint, similarity double"
         )
-    dim = dim[0]
+    dim, n_items = dim[0], unit.count()
+    n_tables, neighbours = n_tables or index_size(n_items), neighbours or index_size(n_items)
     planes = np.random.default_rng(seed).standard_normal((n_tables, n_bits + 1, dim))
 
     def projection(plane) -> F.Column:
@@ -173,7 +182,7 @@ def approx_similar_items(
     hashed = unit.select("id", F.explode(signatures).alias("h")).select(
         "id", F.col("h.t").cast("bigint").alias("t"), "h.sig", "h.along"
     )
-    n_tasks = max(1, -(-unit.count() * n_tables // rows_per_task))
+    n_tasks = max(1, -(-n_items * n_tables // rows_per_task))
     pairs = (
         hashed.repartitionByRange(n_tasks, "t", "sig", "along", "id")
         .sortWithinPartitions("t", "sig", "along", "id")

@@ -1,14 +1,15 @@
 """Keyed tables that grow by merges and never rewrite or delete stored rows.
 
-A table is a folder of numbered merges, ``merge=<n>``, each holding only the rows that it brought.
-Readers take all of them together and keep the winner of each key, so merging costs as much as its
-new rows, whatever the table's size. Now and then the winners so far are written as a new base,
-``base=<n>``, which replaces merges up to ``n`` for readers.
-
-Every write goes to a folder of its own and counts only once Spark has put ``_SUCCESS`` into it, which
-is the last thing a write does. A job that stops half-way leaves the table as it was. Writing the same
-merge again adds an attempt with the same rows, which changes no winner. Merges that a base has
-replaced stay on disk; they can be removed once no reader uses them.
+A table is a folder of numbered merges, each holding only the rows that it brought. Readers take all of
+them together and keep the winner of each key, so merging costs as much as its new rows, whatever the
+table's size. Whenever there are ``FAN_IN`` merges of one level, their winners are written as one part of
+the next level, which replaces them for readers. A reader thus opens a number of folders that grows with
+the logarithm of the number of merges, and each row is rewritten once per level.
+
+Every write goes to a folder of its own, ``level=<l>/merges=<first>-<last>/<attempt>``, and counts only once
+Spark has put ``_SUCCESS`` into it, which is the last thing a write does. A job that stops half-way
+leaves the table as it was. Writing the same merge again adds an attempt with the same rows, of which
+readers take one. Replaced parts stay on disk; they can be removed once no reader uses them.
 """
 
 from __future__ import annotations
@@ -20,31 +21,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.session import fresh_dir
 
-# A new base is written when at least this many merges hold half as many bytes as the base.
-MERGES_PER_BASE = 8
+FAN_IN = 8
 
 
 class Part(NamedTuple):
-    """One finished write of a keyed table."""
+    """A finished write that covers the merges from ``first`` to ``last``."""
 
-    kind: str
-    number: int
+    level: int
+    first: int
+    last: int
     path: str
-    size: int
 
 
 def _parts(spark: SparkSession, path: str) -> list[Part]:
-    """The finished writes that make up the table now: the latest base and the merges after it."""
-    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*=*/*/_SUCCESS")
+    """The finished writes that make up the table now: those that no part of a higher level covers."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/level=*/merges=*/*/_SUCCESS")
     store = done.getFileSystem(spark._jsc.hadoopConfiguration())
-    found = []
+    found = {}
     for mark in store.globStatus(done) or []:
         folder = mark.getPath().getParent()
-        kind, number = folder.getParent().getName().split("=")
-        found.append(Part(kind, int(number), folder.toString(), store.getContentSummary(folder).getLength()))
-    base = max((part for part in found if part.kind == "base"), default=None)
-    merges = [part for part in found if part.kind == "merge" and (base is None or part.number > base.number)]
-    return merges if base is None else [base, *merges]
+        merges = folder.getParent()
+        first, last = map(int, merges.getName().removeprefix("merges=").split("-"))
+        level = int(merges.getParent().getName().removeprefix("level="))
+        found[level, first, last] = Part(level, first, last, folder.toString())
+    return [p for p in found.values() if not any(q.level > p.level and q.first <= p.first and p.last <= q.last for q in found.values())]
 
 
 def read_keyed(spark: SparkSession, path: str, schema, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -61,15 +61,13 @@ def read_keyed(spark: SparkSession, path: str, schema, resolve: Callable[[DataFr
 def merge_keyed(path: str, updates: DataFrame, number: int, resolve: Callable[[DataFrame], DataFrame]) -> None:
     """Add ``updates`` to the keyed table at ``path`` as merge ``number``.
 
-    Numbers must rise from merge to merge; a merge that is repeated keeps its number. The winner of
-    a key must be a pure function of its rows.
+    Numbers are not negative and rise from merge to merge; a merge that is repeated keeps its number.
+    The winner of a key must be a pure function of its rows.
     """
-    spark = updates.sparkSession
-    resolve(updates).write.parquet(fresh_dir(spark, "attempt", f"{path}/merge={number}"))
-    parts = _parts(spark, path)
-    merged = [part for part in parts if part.kind == "merge"]
-    stored = sum(part.size for part in parts if part.kind == "base")
-    if len(merged) >= MERGES_PER_BASE and 2 * sum(part.size for part in merged) >= stored:
-        latest = max(part.number for part in merged)
-        current = read_keyed(spark, path, updates.schema, resolve)
-        current.write.parquet(fresh_dir(spark, "attempt", f"{path}/base={latest}"))
+    spark, level = updates.sparkSession, 0
+    resolve(updates).write.parquet(fresh_dir(spark, "attempt", f"{path}/level=0/merges={number}-{number}"))
+    while len(parts := [part for part in _parts(spark, path) if part.level == level]) >= FAN_IN:
+        rows = spark.read.schema(updates.schema).parquet(*[part.path for part in parts])
+        level += 1
+        covered = f"{min(part.first for part in parts)}-{max(part.last for part in parts)}"
+        resolve(rows).write.parquet(fresh_dir(spark, "attempt", f"{path}/level={level}/merges={covered}"))

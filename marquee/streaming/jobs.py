@@ -25,7 +25,7 @@ from marquee.operators import requests as rq
 from marquee.operators.pages import latest_page_fields
 from marquee.operators.ratings import TYPED_COLUMNS, classify_film_ratings, latest_ratings
 from marquee.session import folder_files, fresh_dir, shared_dir, table_path
-from marquee.sources.tables import SCHEMAS
+from marquee.sources.tables import SCHEMAS, write_table
 from marquee.sources.upsert import merge_keyed, read_keyed
 
 log = logging.getLogger(__name__)
@@ -271,26 +271,31 @@ def stream_upsert_latest_ratings(
     return read_keyed(spark, table, valid.schema, latest_ratings).select(*TYPED_COLUMNS)
 
 
-def stream_parse_rating_requests(
-    spark: SparkSession,
-    base_dir: str,
-    out_dir: str | None = None,
-    files: str | None = None,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Parse rating requests as they arrive into rating rows; rejected input goes aside.
+def _new_requests(spark: SparkSession, base_dir: str, files: str | None, max_files_per_trigger: int | None) -> DataFrame:
+    """Rating requests as they arrive, each once.
 
     An exactly repeated request is dropped by streaming de-duplication on the request key and a
     hash of its body, so the state holds no request text.
     """
-    out = _out(spark, out_dir, "stream_parse_rating_requests")
-    requests = (
+    return (
         table_stream(spark, base_dir, "rating_requests", files, max_files_per_trigger)
         .withColumn("body_hash", F.sha2("body", 256))
         .dropDuplicates(["user_id", "requested_at", "body_hash"])
         .drop("body_hash")
     )
 
+
+def stream_parse_rating_requests(
+    spark: SparkSession,
+    base_dir: str,
+    out_dir: str | None = None,
+    files: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Parse rating requests as they arrive into rating rows; rejected input goes aside."""
+    out = _out(spark, out_dir, "stream_parse_rating_requests")
+    requests = _new_requests(spark, base_dir, files, max_files_per_trigger)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         entries = rq.request_entries(batch).persist()
         try:
@@ -311,15 +316,30 @@ PAGE_FIELDS = "url string, fetched_at timestamp, image_url string, total_runtime
 
 
 def _latest_fields(rows: DataFrame) -> DataFrame:
-    """One row per url: the latest fetch's fields (ties resolved by the fields themselves)."""
+    """One row per url: the latest fetch's fields. Of fetches at one instant, those settled last win."""
     fields = ["image_url", "total_runtime", "director", "user_rating"]
     return (
         rows.groupBy("url")
-        .agg(F.max(F.struct("fetched_at", *fields)).alias("w"))
-        .select("url", "w.fetched_at", *[f"w.{f}" for f in fields])
+        .agg(F.max(F.struct("fetched_at", "settled", *fields)).alias("w"))
+        .select("url", "w.fetched_at", *[f"w.{f}" for f in fields], "w.settled")
     )
 
 
+def _settled_ties(fresh: DataFrame, stored: DataFrame, pages: DataFrame, batch_id: int) -> DataFrame:
+    """Winners of urls whose ``fresh`` page and ``stored`` fields differ but were fetched at one instant.
+
+    The stored table keeps no page text to compare, so all pages of that instant are read again from
+    the source. ``settled`` lets the winner replace what earlier batches stored.
+    """
+    fields = F.struct("image_url", "total_runtime", "director", "user_rating").alias("fields")
+    key = ["url", "fetched_at"]
+    both = fresh.select(*key, fields).join(stored.select(*key, fields.alias("known")), key)
+    tied = write_table(both.where(~F.col("fields").eqNullSafe(F.col("known"))).select(*key), fresh_dir(fresh.sparkSession, "tied"))
+    if tied.isEmpty():
+        return fresh.limit(0).withColumn("settled", F.lit(0).cast("bigint"))
+    return latest_page_fields(pages.join(tied, key, "left_semi")).withColumn("settled", F.lit(batch_id + 1).cast("bigint"))
+
+
 def stream_page_field_upsert(
     spark: SparkSession,
     base_dir: str,
@@ -331,18 +351,28 @@ def stream_page_field_upsert(
 
     Each micro-batch keeps its good fetches, picks each url's latest page within the batch, cuts
     the fields, and merges them by url into the stored table, replacing a row only with a later
-    fetch. Page text never reaches the stored table or any state; failed fetches change nothing.
+    fetch. Page text never reaches the stored table or any state; failed fetches change nothing. Where
+    different pages of one instant arrive in different batches, the greatest html wins, as it would
+    in one batch.
     """
     out = _out(spark, out_dir, "stream_page_field_upsert")
     table = f"{out}/page_fields"
     pages = table_stream(spark, base_dir, "film_pages", files, max_files_per_trigger)
+    path, pattern = _table_files(spark, base_dir, "film_pages", files)
+    source = spark.read.schema(SCHEMAS["film_pages"]).option("pathGlobFilter", pattern)
+    schema = f"{PAGE_FIELDS}, settled bigint"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         # Fields are cut where the pages are; page text is compared only for tied instants.
-        merge_keyed(table, latest_page_fields(batch), batch_id, _latest_fields)
+        fresh = write_table(latest_page_fields(batch), fresh_dir(spark, "fresh"))
+        stored = read_keyed(spark, table, schema, _latest_fields)
+        ties = _settled_ties(fresh, stored, source.parquet(path), batch_id)
+        updates = fresh.withColumn("settled", F.lit(0).cast("bigint")).unionByName(ties)
+        merge_keyed(table, updates, batch_id, _latest_fields)
 
     _run(pages.writeStream.foreachBatch(merge), f"{out}/checkpoint")
-    return read_keyed(spark, table, PAGE_FIELDS, _latest_fields)
+    return read_keyed(spark, table, schema, _latest_fields).drop("settled")
+
 
 
 def stream_film_year_counts(
@@ -392,7 +422,7 @@ def stream_new_user_recommendations(
         read_table(spark, base_dir, "links"),
         latest_page_fields(read_table(spark, base_dir, "film_pages")),
     )
-    requests = table_stream(spark, base_dir, "rating_requests", files, max_files_per_trigger)
+    requests = _new_requests(spark, base_dir, files, max_files_per_trigger)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         entries = rq.request_entries(batch)

@@ -1,4 +1,4 @@
-"""Keyed tables: merges, repeated and unfinished ones, and new bases."""
+"""Keyed tables: merges, repeated and unfinished ones, and levels."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.plans.exports import merge_film_ratings_upsert
-from marquee.sources.upsert import MERGES_PER_BASE, merge_keyed, read_keyed
+from marquee.sources import upsert
+from marquee.sources.upsert import merge_keyed, read_keyed
 
 SCHEMA = "key long, at long, value string"
 
@@ -47,31 +48,34 @@ def test_empty_first_merge_and_repeats(table):
     assert content() == [(1, 5, "a"), (2, 5, "b"), (3, 1, "c")]
 
 
-def test_merges_leave_stored_files_alone_and_become_a_base(table):
+def test_readers_open_few_folders_however_many_merges_there_are(spark, table, monkeypatch):
+    monkeypatch.setattr(upsert, "FAN_IN", 3)
     path, merge, content = table
-    for number in range(MERGES_PER_BASE + 2):
+    for number in range(3**3 + 1):
         before = files(path)
         merge(number, (number % 3, number, str(number)), (100 + number, 0, "own"))
         assert before.items() <= files(path).items()
-    assert [p.name for p in Path(path).glob("base=*")] == [f"base={MERGES_PER_BASE - 1}"]
-    last = MERGES_PER_BASE + 1
-    assert len(content()) == 3 + MERGES_PER_BASE + 2
-    assert {(n % 3, n, str(n)) for n in range(last - 2, last + 1)} <= set(content())
+        assert len(upsert._parts(spark, path)) <= 2 * 3
+    assert [(part.level, part.first, part.last) for part in sorted(upsert._parts(spark, path))] == [(0, 27, 27), (3, 0, 26)]
+    assert content() == [(0, 27, "27"), (1, 25, "25"), (2, 26, "26"), *((100 + number, 0, "own") for number in range(28))]
+    merge(5, (2, 5, "5"), (105, 0, "own"))
+    assert len(content()) == 31
 
 
-@pytest.mark.parametrize("kind", ["merge", "base"])
-def test_a_write_that_stopped_half_way_loses_nothing(table, kind):
+@pytest.mark.parametrize("level", [0, 1])
+def test_a_write_that_stopped_half_way_loses_nothing(table, level):
     path, merge, content = table
-    for number in range(MERGES_PER_BASE):
+    last = upsert.FAN_IN - 1
+    for number in range(last + 1):
         merge(number, (number, number, "x"))
     whole = content()
-    latest = next(Path(path).glob(f"{kind}={MERGES_PER_BASE - 1}/*"))
-    os.rename(latest / "_SUCCESS", latest / "_unfinished")
-    if kind == "merge":  # the base that was written after it would hide the loss
-        base = next(Path(path).glob("base=*/*"))
-        os.rename(base / "_SUCCESS", base / "_unfinished")
+    higher = next(Path(path).glob("level=1/*/*"))
+    os.rename(higher / "_SUCCESS", higher / "_unfinished")
+    if level == 0:
+        latest = next(Path(path).glob(f"level=0/merges={last}-{last}/*"))
+        os.rename(latest / "_SUCCESS", latest / "_unfinished")
         assert content() == whole[:-1]
-        merge(MERGES_PER_BASE - 1, (MERGES_PER_BASE - 1, MERGES_PER_BASE - 1, "x"))
+        merge(last, (last, last, "x"))
     assert content() == whole
 
 

@@ -7,13 +7,18 @@ reduce rows inside each map task (partial aggregation) before they are shuffled
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.operators import stats
+from marquee.operators.books import pairs_of_readers
 from marquee.operators.ratings import duplicate_pairs, latest_ratings
+from marquee.operators.recommend import approx_similar_items
 
 HOT_FILM = 1
 HOT_USER = 7
@@ -129,3 +134,33 @@ def test_genre_affinity_under_skew(skewed):
     }
     assert got == want
     assert got[(HOT_USER, "Action")][0] > 1_000
+
+
+@pytest.mark.parametrize("block_books", [1, 7, 1000])
+def test_pairs_of_a_busy_reader_arise_in_many_places(spark, block_books):
+    rows = [(1, book) for book in range(60)] + [(user, book) for user in range(2, 12) for book in range(user, 30, user)]
+    readers = spark.createDataFrame(rows, "user_id long, book_id long")
+    books = defaultdict(set)
+    for user, book in rows:
+        books[user].add(book)
+    expected = Counter(pair for owned in books.values() for pair in combinations(sorted(owned), 2))
+    found = pairs_of_readers(readers, block_books).collect()
+    assert {(row.book_id, row.other_book_id): row.n_shared for row in found} == expected
+
+
+@pytest.mark.parametrize("n_items", [2_000, 20_000, 80_000])
+def test_hashing_finds_nine_in_ten_neighbours_at_any_size(spark, n_items):
+    random = np.random.default_rng(4)
+    vectors = random.standard_normal((n_items, 4))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    frame = pd.DataFrame({"id": np.arange(n_items), "features": vectors.tolist()})
+    found = approx_similar_items(spark.createDataFrame(frame, "id long, features array<double>"), 10)
+    asked = random.choice(n_items, 200, replace=False)
+    lists = found.where(F.col("item_id").isin(asked.tolist())).groupBy("item_id").agg(F.collect_set("similar_item_id").alias("found"))
+    lists = {row.item_id: set(row.found) for row in lists.collect()}
+    hits = 0
+    for item in asked.tolist():
+        scores = vectors @ vectors[item]
+        scores[item] = -2
+        hits += len(lists[item] & set(np.argpartition(-scores, 10)[:10].tolist()))
+    assert hits >= 0.9 * 10 * len(asked)

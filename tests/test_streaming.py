@@ -7,7 +7,10 @@ its arrival order, and the files are released to the stream in two rounds.
 from __future__ import annotations
 
 import os
+import shutil
 from collections import Counter
+from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -130,3 +133,35 @@ def test_year_counts_stream_equals_batch(spark, arrivals):
     release("film_lines", folder, 3, 3)
     got = jobs.stream_film_year_counts(spark, folder, out, files="*.parquet", max_files_per_trigger=1)
     assert same(got, year_counts(read_table(spark, source("sf0.01"), "film_lines")))
+
+
+def test_pages_of_one_instant_in_two_batches_give_the_greatest_html(spark, scratch_dir):
+    # Made-up pages: the greater page has the smaller fields.
+    def page(image: str, end: str) -> str:
+        return f'{end}"image": "{image}", Directed by Jo Doe.'
+
+    at = datetime(2020, 1, 1)
+    pages = [("u", at, 200, page("b", "1")), ("u", at, 200, page("a", "2")), ("u", at, 200, page("c", "0")), ("v", at, 200, page("x", "1"))]
+    expected = None
+    for n, row in enumerate(pages):
+        rows = spark.createDataFrame([row], read_table(spark, source("sf0.001"), "film_pages").schema)
+        expected = rows if expected is None else expected.union(rows)
+        rows.coalesce(1).write.parquet(f"{scratch_dir}/arrived-{n}")
+        file = next(Path(f"{scratch_dir}/arrived-{n}").glob("*.parquet"))
+        os.makedirs(f"{scratch_dir}/pages", exist_ok=True)
+        shutil.copy(file, f"{scratch_dir}/pages/{n}.parquet")
+        got = jobs.stream_page_field_upsert(spark, f"{scratch_dir}/pages", f"{scratch_dir}/out", files="*.parquet")
+        assert same(got, pg.latest_page_fields(expected))
+    assert {row.url: row.image_url for row in got.collect()} == {"u": "a", "v": "x"}
+
+
+def test_a_request_repeated_in_a_later_batch_is_trained_on_once(spark, scratch_dir):
+    rows = read_table(spark, source("sf0.001"), "rating_requests").limit(2)
+    for n in range(2):
+        rows.coalesce(1).write.parquet(f"{scratch_dir}/arrived-{n}")
+        os.makedirs(f"{scratch_dir}/in", exist_ok=True)
+        shutil.copy(next(Path(f"{scratch_dir}/arrived-{n}").glob("*.parquet")), f"{scratch_dir}/in/{n}.parquet")
+        got = jobs._new_requests(spark, f"{scratch_dir}/in", "*.parquet", 1)
+        query = got.writeStream.format("parquet").option("checkpointLocation", f"{scratch_dir}/state").trigger(availableNow=True)
+        query.start(f"{scratch_dir}/once").awaitTermination()
+    assert spark.read.parquet(f"{scratch_dir}/once").count() == rows.count() == 2
