@@ -46,7 +46,8 @@ def exact_duplicates(docs: DataFrame, salts: int = 32) -> DataFrame:
     """One row per document of ``docs`` (``doc_id``, ``text``) with the document kept of its group.
 
     Texts are equal when they are identical without ASCII white space. Of equal texts the one
-    with the most code points stays, then the smallest ``doc_id``. Null, empty and blank texts
+    with the most code points stays, then the smallest ``doc_id``; a missing one comes last. Rows that
+    share the id and the text of the row that stays are all marked as kept. Null, empty and blank texts
     are equal to each other. An empty table gives an empty result; other columns are ignored.
     """
     content = without_white_space(F.col("text"))
@@ -58,7 +59,7 @@ def exact_duplicates(docs: DataFrame, salts: int = 32) -> DataFrame:
     )
     rows = rows.select("*", F.substring("content", 1, BEGINNING).alias("beginning"), F.xxhash64("content").alias("hash"))
     keys = ["beginning", "hash", "salt"]
-    best = F.struct((-F.col("chars")).alias("shorter_by"), "doc_id")
+    best = F.struct((-F.col("chars")).alias("shorter_by"), F.col("doc_id").isNull().alias("missing"), "doc_id")
     parts = (
         rows.repartitionByRange(*keys)
         .groupBy(*keys, "content")
@@ -73,7 +74,7 @@ def exact_duplicates(docs: DataFrame, salts: int = 32) -> DataFrame:
         "doc_id",
         F.col("best.doc_id").alias("keep_id"),
         "group_size",
-        (F.col("doc_id") == F.col("best.doc_id")).alias("kept"),
+        F.col("doc_id").eqNullSafe(F.col("best.doc_id")).alias("kept"),
         "text_sha256",
     )
 

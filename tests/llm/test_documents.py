@@ -85,6 +85,16 @@ def test_exact_duplicates_keep_the_longest_then_the_first(docs, texts):
     assert results(exact_duplicates(docs, salts=3)) == expected
 
 
+def test_exact_duplicates_of_rows_without_an_id_or_with_one_id(spark):
+    rows = [(None, "a b"), (7, "a b"), (9, "ab "), (None, "c"), (None, " c"), (3, "d"), (3, "d"), (3, "e"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = Counter((r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_duplicates(docs).collect())
+    assert found == Counter(
+        [(None, 7, 3, False), (7, 7, 3, True), (9, 7, 3, False), *[(None, None, 2, True)] * 2, *[(3, 3, 2, True)] * 2, (3, 3, 1, True), (None, None, 1, True)]
+    )
+    assert exact_duplicates(docs.limit(0)).collect() == []
+
+
 def test_exact_duplicates_equal_the_sql_statement(spark, sf001):
     documents = f"{sf001}/documents.parquet"
     with duckdb.connect() as db:
