@@ -150,21 +150,23 @@ def recommend_all_film_users(
     base_dir: str,
     k: int = 10,
     out_dir: str | None = None,
-    user_buckets: int = 64,
+    users_per_bucket: int = 100_000,
     settings: ImplicitSettings = ImplicitSettings(),
 ) -> DataFrame:
     """Top ``k`` films for every training user from one fit.
 
     The table is written partitioned by a hash bucket of the user id, so one user's rows live in
-    one bucket folder and a reader of one user touches one folder.
+    one bucket folder and a reader of one user touches one folder. The number of buckets, and of tasks
+    that write them, follows the number of users.
     """
     out = out_dir.rstrip("/") if out_dir else fresh_dir(spark, "recommend_all_film_users")
     fitted = film_model(spark, base_dir, out, settings)
     recs = recommend_items(fitted.users, fitted.items, k)
-    bucket = F.pmod(F.xxhash64("user_id"), F.lit(user_buckets)).cast("int").alias("user_bucket")
+    n_buckets = max(64, -(-fitted.users.count() // users_per_bucket))
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(n_buckets)).cast("int").alias("user_bucket")
     (
         recs.select(*RECS_COLUMNS, bucket)
-        .repartition("user_bucket")
+        .repartition(n_buckets, "user_bucket")
         .sortWithinPartitions("user_id", "rank")
         .write.partitionBy("user_bucket")
         .parquet(f"{out}/recommendations")
