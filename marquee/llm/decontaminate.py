@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import read_documents
+from marquee.llm.tables import for_each_row, read_documents
 from marquee.session import table_path
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -137,8 +137,14 @@ def contamination(
     ``n_items``, ``items_sha256`` (of the sorted, comma-joined item ids) and ``contaminated``: at
     least one word in ``least_share`` is hit. Null and empty texts have no words and are clean.
     Repeated items count once, items without words never occur, and an item without id marks
-    words but is not counted. An empty benchmark leaves every document clean.
+    words but is not counted. An empty benchmark leaves every document clean. Rows that share an id, or
+    have none, are judged each by itself; an empty table gives an empty result.
     """
+    return for_each_row(docs, lambda rows: hit_words(rows, benchmark, window_words, least_share, block_windows))
+
+
+def hit_words(docs: DataFrame, benchmark: DataFrame, window_words: int, least_share: int, block_windows: int) -> DataFrame:
+    """``contamination`` for documents with distinct ids."""
     words = docs.select("doc_id", words_of(F.col("text")).alias("words"))
     windows = benchmark_windows(benchmark, window_words)
     blocks = max(1, math.ceil(windows.count() / block_windows))

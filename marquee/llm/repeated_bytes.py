@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.components import stored
 from marquee.llm.run_index import eight_bytes, repeated_starts
-from marquee.llm.tables import read_documents
+from marquee.llm.tables import for_each_row, read_documents
 
 PART = 32
 INDEX_BYTES = 2_000_000
@@ -208,8 +208,14 @@ def remove_repeats(docs: DataFrame, length: int = 200, crowd: int = CROWD) -> Da
     same document or another. Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed
     runs) and ``kept_sha256``, the digest of the remaining bytes. Null counts as empty, and texts
     below ``length`` bytes stay whole; an empty table gives an empty result; other columns are
-    ignored. Landmarks with more than ``crowd`` different snippets are counted string by string.
+    ignored. Rows that share an id, or have none, are documents of their own. Landmarks with more than
+    ``crowd`` different snippets are counted string by string.
     """
+    return for_each_row(docs, lambda rows: without_repeats(rows, length, crowd))
+
+
+def without_repeats(docs: DataFrame, length: int, crowd: int) -> DataFrame:
+    """``remove_repeats`` for documents with distinct ids."""
     outlined = stored(outlines(docs, length), "outlines")
     classes = outlined.groupBy("sha256").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
     runs = outlined.join(classes.select("doc_id"), "doc_id", "left_semi").select("doc_id", F.inline("runs"))

@@ -27,13 +27,12 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 
-# Strings long enough to hide something, with a digit somewhere.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
+# Strings long enough to hide something.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 DIGEST = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})", re.IGNORECASE)
 IDENTIFIER = re.compile(
     r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"  # UUID
-    r"|[0-9/_=+-]+"  # numbers, dates, rules
-    r"|[a-z/_=+-]+[0-9]+",  # names and paths with a number at the end
+    r"|[0-9/_=+-]+",  # numbers, dates, rules
     re.IGNORECASE,
 )
 # How the vocabulary's tokenizer splits a text before merging bytes.

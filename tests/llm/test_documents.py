@@ -145,6 +145,23 @@ def test_contamination_marks_every_word_inside_a_window(spark, docs, texts, odd,
     assert results(contamination(docs, benchmark, block_windows=block)) == expected
 
 
+def test_rows_that_share_an_id_or_have_none_are_documents_of_their_own(spark):
+    passage = " ".join(f"p{i}" for i in range(80))
+    rows = [(5, passage + " end"), (None, "start " + passage), (None, "alone"), (7, "x" * 250), (7, "x" * 250), (7, "y z"), (8, None)]
+    docs = spark.createDataFrame([(*row, "c", i) for i, row in enumerate(rows)], "doc_id long, text string, row string, start long")
+    n_passage = len(passage)
+    removed = Counter((r.doc_id, r.n_bytes, r.n_removed) for r in remove_repeats(docs).collect())
+    assert removed == Counter(
+        # The spaces around the passage differ, so it goes alone.
+        [(5, n_passage + 4, n_passage), (None, n_passage + 6, n_passage), (None, 5, 0), *[(7, 250, 250)] * 2, (7, 3, 0), (8, 0, 0)]
+    )
+    benchmark = spark.createDataFrame([(1, passage), (2, "y z")], "item_id long, text string")
+    hit = Counter((r.doc_id, r.n_words, r.n_hit, r.n_items) for r in contamination(docs, benchmark).collect())
+    assert hit == Counter([(5, 81, 80, 1), (None, 81, 80, 1), (None, 1, 0, 0), *[(7, 1, 0, 0)] * 2, (7, 2, 2, 1), (8, 0, 0, 0)])
+    linked = Counter((r.doc_id, r.component_id) for r in similar_documents(docs.where("doc_id = 7")).collect())
+    assert linked == Counter({(7, 7): 3})
+
+
 @pytest.mark.parametrize("operator", [similar_documents, exact_duplicates, remove_repeats])
 def test_no_documents_give_no_rows(docs, operator):
     assert operator(docs.where("false")).collect() == []

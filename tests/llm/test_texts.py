@@ -194,7 +194,11 @@ def test_random_strings_take_many_tokens():
     keys = ["".join(chance.choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz23456789", k=40)) for _ in range(50)]
     found = [bool(secret_scan.random_spans(f"use {key} here", tokenizer, 2.0)) for key in keys]
     assert sum(found) >= 45
-    for known in ("3f" * 20, "123e4567-e89b-12d3-a456-426614174000", "2024-01-01_2025-01-01", "customer_table_backup_2024", "international-conference"):
+    letters = ["".join(chance.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", k=24)) for _ in range(50)]
+    numbered = [key[:22] + "42" for key in letters]
+    for keys in (letters, numbered):
+        assert sum(bool(secret_scan.random_spans(f"use {key} here", tokenizer, 2.0)) for key in keys) >= 45
+    for known in ("3f" * 20, "123e4567-e89b-12d3-a456-426614174000", "2024-01-01_2025-01-01", "customer_table_backup_2024", "international-conference", "responsibilities", "Geschwindigkeitsbegrenzung", "getElementsByClassName"):
         assert secret_scan.random_spans(known, tokenizer, 2.0) == []
 
 
