@@ -42,7 +42,7 @@ def recommend_unseen(history: DataFrame, users: DataFrame, items: DataFrame, k:
     """For each user of ``history``, the ``k`` items with the highest scores among those they haven't rated."""
     queries = users.join(history.select(F.col("user_id").alias("id"), "hidden"), "id")
     # Each query brings its own list of rated items, so fewer of them share a task.
-    top = top_k_by_dot(queries, items, k, group_rows=16_384)
+    top = top_k_by_dot(queries, items, k, group_rows=65_536)
     return top.select(F.col("query_id").alias("user_id"), "rank", F.col("cand_id").alias("item_id"), "score")
 
 

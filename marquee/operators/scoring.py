@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,122 +55,167 @@ def preview(scored: DataFrame, n: int = 5) -> DataFrame:
     return scored.orderBy("user_id", "item_id", "rating").limit(n)
 
 
-def _pair_top_k(q_ids, q_feat, c_ids, c_feat, k: int, exclude_self: bool, hidden=None) -> pd.DataFrame | None:
-    """Each query's ``k`` best candidates of one (query block, candidate block) pair.
+# Candidates searched at once, and near queries that go through them together.
+CHUNK_ROWS = 262_144
+NEAR_QUERIES = 2048
 
-    ``hidden`` names candidates that a query must not get: an array of query positions and one of ids.
 
-    Scores are one matrix product. Ties are broken by smaller candidate id, and every candidate
-    tied with the k-th best score is considered before cutting, so the result is exact however
-    the candidates were split into blocks.
-    """
-    q_ids = np.asarray(q_ids, dtype=np.int64)
-    c_ids = np.asarray(c_ids, dtype=np.int64)
-    if len(q_ids) == 0 or len(c_ids) == 0:
-        return None
-    dim = len(q_feat) // len(q_ids)
-    qm = np.asarray(q_feat, dtype=np.float64).reshape(len(q_ids), dim)
-    cm = np.asarray(c_feat, dtype=np.float64).reshape(len(c_ids), dim)
-    scores = qm @ cm.T
-    allowed = np.ones_like(scores, dtype=bool)
-    if exclude_self:
-        allowed &= q_ids[:, None] != c_ids[None, :]
-    if hidden is not None:
-        rows, ids = hidden
-        order = np.argsort(c_ids)
-        at = order[np.minimum(np.searchsorted(c_ids, ids, sorter=order), len(c_ids) - 1)]
-        found = c_ids[at] == ids
-        allowed[rows[found], at[found]] = False
-    masked = np.where(allowed, scores, -np.inf)
-    kk = min(k, len(c_ids))
-    # k-th best score per query; keep everything at or above it, then sort exactly.
-    kth = -np.partition(-masked, kk - 1, axis=1)[:, kk - 1]
-    keep = allowed & (masked >= kth[:, None])
-    rows, cols = np.nonzero(keep)
-    order = np.lexsort((c_ids[cols], -scores[rows, cols], rows))
-    rows, cols = rows[order], cols[order]
-    starts = np.searchsorted(rows, np.arange(len(q_ids)))
-    pos = np.arange(len(rows)) - starts[rows]
-    take = pos < kk
-    return pd.DataFrame(
-        {
-            "query_id": q_ids[rows[take]],
-            "rank": (pos[take] + 1).astype(np.int32),
-            "cand_id": c_ids[cols[take]],
-            "score": scores[rows[take], cols[take]],
-        }
-    )
+def _near_blocks(vectors: np.ndarray, block_rows: int) -> list[np.ndarray]:
+    """Row numbers of ``vectors`` in blocks of at most ``block_rows`` rows that lie close together."""
+    blocks, open_ = [], [np.arange(len(vectors))]
+    while open_:
+        rows = open_.pop()
+        if len(rows) <= block_rows:
+            blocks.append(rows)
+            continue
+        part = vectors[rows]
+        widest = part[:, np.argmax(part.max(axis=0) - part.min(axis=0))]
+        halves = np.argpartition(widest, len(rows) // 2)
+        open_ += [rows[halves[: len(rows) // 2]], rows[halves[len(rows) // 2 :]]]
+    return blocks
 
 
-def _keep_best(frame: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` best rows per query (higher score, then smaller candidate id), ranked 1..k."""
-    frame = frame.sort_values(["query_id", "score", "cand_id"], ascending=[True, False, True])
-    pos = frame.groupby("query_id", sort=False).cumcount().to_numpy()
-    frame = frame[pos < k].copy()
-    frame["rank"] = (pos[pos < k] + 1).astype(np.int32)
-    return frame[["query_id", "rank", "cand_id", "score"]]
+def _rounding(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """More than two ways of adding up a query's score can differ."""
+    return 1e-12 * np.abs(queries).sum(axis=1) * np.abs(vectors).max()
 
 
-def _merged_block_top_k(k: int, exclude_self: bool):
-    """Per task: each query's ``k`` best candidates over all the candidate blocks of its query
-    block, for rows that arrive grouped by query block.
+class _BestSoFar:
+    """The ``k`` best candidates of each query among all that were searched; ties go to the smaller id.
 
-    The running best ``k`` per query is merged with each new block's best ``k``; the top ``k`` of
-    a union equals the top ``k`` of the parts' top ``k`` under the exact total order, so memory
-    stays at ``k`` rows per query of the current block.
+    ``hidden`` names candidates that a query must not get: an array of query positions and one of ids.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, best = None, None
-        for batch in batches:
-            for qb, q_ids, q_feat, c_ids, c_feat in zip(
-                batch["qb"], batch["q_ids"], batch["q_feats"], batch["c_ids"], batch["c_feats"]
-            ):
-                if qb != current:
-                    if best is not None and len(best):
-                        yield best
-                    current, best = qb, None
-                part = _pair_top_k(q_ids, q_feat, c_ids, c_feat, k, exclude_self)
-                if part is None:
-                    continue
-                best = part if best is None else _keep_best(pd.concat([best, part], ignore_index=True), k)
-        if best is not None and len(best):
-            yield best
-
-    return run
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, hidden: tuple[np.ndarray, np.ndarray]):
+        length = np.linalg.norm(vectors, axis=1)
+        length[length == 0] = 1
+        groups = _near_blocks(vectors / length[:, None], NEAR_QUERIES)
+        order = np.concatenate(groups)
+        self.starts = np.cumsum([0] + [len(rows) for rows in groups])
+        self.ids, self.vectors, self.length, self.k = ids[order], vectors[order], length[order], k
+        self.scores = np.full((len(ids), k), -np.inf)
+        self.found = np.full((len(ids), k), np.iinfo(np.int64).max)
+        by_id = np.argsort(hidden[1], kind="stable")
+        self.hidden_rows, self.hidden_ids = np.argsort(order)[hidden[0][by_id]], hidden[1][by_id]
+
+    def search(self, ids: np.ndarray, vectors: np.ndarray, block_rows: int) -> None:
+        """Take in more candidates.
+
+        They are cut into blocks of near vectors. A block's corners bound the scores in it. Queries of like
+        direction go through the blocks together, the most promising first, and stop where no block that
+        is left can hold one of their ``k`` best.
+        """
+        blocks = _near_blocks(vectors, block_rows)
+        starts = np.cumsum([0] + [len(rows) for rows in blocks])
+        order = np.concatenate(blocks)
+        ids, vectors = ids[order], vectors[order]
+        low, high = np.minimum.reduceat(vectors, starts[:-1]), np.maximum.reduceat(vectors, starts[:-1])
+        first, last = np.searchsorted(self.hidden_ids, ids, "left"), np.searchsorted(self.hidden_ids, ids, "right")
+        n = last - first
+        at = np.repeat(np.arange(len(ids)), n)
+        rows = self.hidden_rows[np.arange(len(at)) + np.repeat(first - np.cumsum(n) + n, n)]
+        cuts = np.searchsorted(at, starts)
+
+        for start, end in zip(self.starts, self.starts[1:]):
+            part, length = self.vectors[start:end], self.length[start:end]
+            worst = self.scores[start:end, -1]  # a view: it rises as candidates are found
+            unit, rounding = part / length[:, None], _rounding(part, vectors)
+            corners = [side * edge for side in (unit.min(axis=0), unit.max(axis=0)) for edge in (low, high)]
+            promise = np.maximum.reduce(corners).sum(axis=1) + (rounding / length).max()
+            up, down = np.maximum(part, 0), np.minimum(part, 0)
+            for block in np.argsort(-promise):
+                if promise[block] < (worst / length).min():
+                    break
+                queries = np.flatnonzero(up @ high[block] + down @ low[block] + rounding >= worst)
+                if len(queries):
+                    span, pairs = slice(starts[block], starts[block + 1]), slice(cuts[block], cuts[block + 1])
+                    self._meet(start + queries, ids[span], vectors[span], rows[pairs], at[pairs] - starts[block])
+
+    def _meet(self, queries, ids, vectors, hidden_rows, hidden_at) -> None:
+        """Score one block for ``queries``, ascending positions, and keep what is better than before."""
+        mine = self.vectors[queries]
+        scores = mine @ vectors.T
+        if len(hidden_rows):
+            place = np.minimum(np.searchsorted(queries, hidden_rows), len(queries) - 1)
+            known = queries[place] == hidden_rows
+            scores[place[known], hidden_at[known]] = -np.inf
+        worst, last = self.scores[queries, -1], self.found[queries, -1]
+        least = worst.copy()
+        new = np.flatnonzero(worst == -np.inf)
+        if len(new) and len(ids) > self.k:
+            least[new] = np.partition(scores[new], -self.k, axis=1)[:, -self.k]
+        least -= _rounding(mine, vectors)
+        row, column = np.divmod(np.flatnonzero(scores >= least[:, None]), len(ids))
+        allowed = scores[row, column] > -np.inf
+        row, column = row[allowed], column[allowed]
+        # Summed again one dimension after the other, so that equal vectors tie exactly.
+        exact = sum(q[row] * c[column] for q, c in zip(mine.T, vectors.T))
+        better = (exact > worst[row]) | ((exact == worst[row]) & (ids[column] < last[row]))
+        row, column, exact = row[better], column[better], exact[better]
+        if not len(row):
+            return
+        changed, row_of = np.unique(row, return_inverse=True)
+        rows = np.concatenate([np.repeat(np.arange(len(changed)), self.k), row_of])
+        all_scores = np.concatenate([self.scores[queries[changed]].ravel(), exact])
+        all_ids = np.concatenate([self.found[queries[changed]].ravel(), ids[column]])
+        order = np.lexsort((all_ids, -all_scores, rows))
+        starts = np.searchsorted(rows[order], np.arange(len(changed)))
+        best = order[starts[:, None] + np.arange(self.k)]
+        self.scores[queries[changed]], self.found[queries[changed]] = all_scores[best], all_ids[best]
+
+    def result(self) -> Iterator[pa.RecordBatch]:
+        for start, end in zip(self.starts, self.starts[1:]):
+            scores = self.scores[start:end]
+            row, place = np.nonzero(scores > -np.inf)
+            columns = [self.ids[start + row], (place + 1).astype(np.int32), self.found[start + row, place], scores[row, place]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "rank", "cand_id", "score"])
 
 
 def _streamed_top_k(k: int, exclude_self: bool, block_rows: int):
     """Per task: each query's ``k`` best candidates, for rows sorted so that a cell's queries come
-    before its candidates. Queries are held; candidates pass by, a block at a time."""
+    before its candidates. Queries are held; candidates pass by, a chunk at a time."""
 
-    def flat(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, tuple | None]:
-        hidden = None
-        if "hidden" in rows and not rows["is_candidate"].iloc[0]:
-            lists = rows["hidden"].to_numpy()
-            hidden = np.repeat(np.arange(len(rows)), [len(ids) for ids in lists]), np.concatenate(lists).astype(np.int64)
-        return rows["id"].to_numpy(dtype=np.int64), np.concatenate(rows["features"].to_numpy()), hidden
+    def vectors(rows: pa.RecordBatch) -> np.ndarray:
+        return rows["features"].flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(rows.num_rows, -1)
 
-    def cut(rows: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, tuple | None]]:
-        for at in range(0, len(rows), block_rows):
-            yield flat(rows.iloc[at : at + block_rows])
+    def begin(parts: list[pa.RecordBatch]) -> _BestSoFar:
+        ids = np.concatenate([rows["id"].to_numpy() for rows in parts])
+        at, hidden = [np.arange(len(ids) if exclude_self else 0)], [ids if exclude_self else ids[:0]]
+        if "hidden" in parts[0].schema.names:
+            at.append(np.repeat(np.arange(len(ids)), np.concatenate([rows["hidden"].value_lengths().to_numpy() for rows in parts])))
+            hidden += [rows["hidden"].flatten().to_numpy() for rows in parts]
+        return _BestSoFar(ids, np.concatenate([vectors(rows) for rows in parts]), k, (np.concatenate(at), np.concatenate(hidden)))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cell, queries, best = None, [], []
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, pa.RecordBatch]]:
         for batch in batches:
-            for (at, is_candidate), rows in batch.groupby(["cell", "is_candidate"]):
-                if at != cell:
-                    yield from (part for part in best if part is not None)
-                    cell, queries, best = at, [], []
+            cell, side = batch["cell"].to_numpy(), batch["is_candidate"].to_numpy(zero_copy_only=False)
+            edges = np.flatnonzero((np.diff(cell) != 0) | (side[1:] != side[:-1])) + 1
+            for start, end in zip([0, *edges], [*edges, len(cell)]):
+                if end > start:
+                    yield cell[start], side[start], batch.slice(start, end - start)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, of_cell in groupby(runs(batches), key=lambda part: part[0]):
+            queries, best, chunk = [], None, []
+
+            def search() -> None:
+                if chunk:
+                    ids = np.concatenate([rows["id"].to_numpy() for rows in chunk])
+                    best.search(ids, np.concatenate([vectors(rows) for rows in chunk]), block_rows)
+                    chunk.clear()
+
+            for _, is_candidate, rows in of_cell:
                 if not is_candidate:
-                    queries += cut(rows)
-                    best += [None] * (len(queries) - len(best))
-                    continue
-                for c_ids, c_feat, _ in cut(rows):
-                    for i, (q_ids, q_feat, hidden) in enumerate(queries):
-                        part = _pair_top_k(q_ids, q_feat, c_ids, c_feat, k, exclude_self, hidden)
-                        best[i] = part if best[i] is None else _keep_best(pd.concat([best[i], part]), k)
-        yield from (part for part in best if part is not None)
+                    queries.append(rows)
+                elif queries or best:
+                    if best is None:
+                        best, queries = begin(queries), []
+                    chunk.append(rows)
+                    if sum(part.num_rows for part in chunk) >= CHUNK_ROWS:
+                        search()
+            search()
+            if best is not None:
+                yield from best.result()
 
     return run
 
@@ -178,10 +224,9 @@ def _cells(queries: DataFrame, candidates: DataFrame, n_groups: int, n_runs: int
     """Every query group beside every run of candidates, one partition per such cell."""
 
     def side(df: DataFrame, cells, is_candidate: bool) -> DataFrame:
-        features = F.col("features").cast("array<double>").alias("features")
         hidden = [F.lit(None).cast("array<bigint>").alias("hidden") if is_candidate else F.col("hidden")]
         hidden = hidden if "hidden" in queries.columns else []
-        return df.select(F.explode(cells).alias("cell"), F.lit(is_candidate).alias("is_candidate"), "id", features, *hidden)
+        return df.select(F.explode(cells).alias("cell"), F.lit(is_candidate).alias("is_candidate"), "id", "features", *hidden)
 
     group, run = (F.pmod(F.xxhash64("id"), F.lit(n)) for n in (n_groups, n_runs))
     of_group = F.transform(F.sequence(F.lit(0), F.lit(n_runs - 1)), lambda r: group * n_runs + r)
@@ -191,28 +236,15 @@ def _cells(queries: DataFrame, candidates: DataFrame, n_groups: int, n_runs: int
     return placed.sortWithinPartitions("cell", "is_candidate")
 
 
-def _blocks(df: DataFrame, n_blocks: int, prefix: str) -> DataFrame:
-    """Group factor rows into ``n_blocks`` hash blocks of ids and flattened features."""
-    entries = F.collect_list(F.struct("id", F.col("features").cast("array<double>").alias("f")))
-    grouped = df.groupBy(F.pmod(F.xxhash64("id"), F.lit(n_blocks)).alias(f"{prefix}b")).agg(
-        entries.alias("e")
-    )
-    return grouped.select(
-        f"{prefix}b",
-        F.transform("e", lambda x: x["id"]).alias(f"{prefix}_ids"),
-        F.flatten(F.transform("e", lambda x: x["f"])).alias(f"{prefix}_feats"),
-    )
-
-
 def top_k_by_dot(
     queries: DataFrame,
     candidates: DataFrame,
     k: int,
     exclude_self: bool = False,
-    block_rows: int = 2048,
+    block_rows: int = 256,
     broadcast_limit_bytes: int = 128 * 1024 * 1024,
     min_query_blocks: int | None = None,
-    group_rows: int = 65_536,
+    group_rows: int = 262_144,
 ) -> DataFrame:
     """Exact top-``k`` candidates per query vector by dot product, ties by smaller candidate id.
 
@@ -220,16 +252,15 @@ def top_k_by_dot(
     ``min(k, candidates)`` rows per query (one fewer candidate with ``exclude_self``). Queries may have
     a column ``hidden``, an array of the candidate ids that each must not get.
 
-    No query row is ever paired with a candidate row outside a block's matrix product.
+    Each task holds a group of up to ``group_rows`` queries while candidates stream past, and keeps a
+    running best ``k``. Candidates are searched in blocks of ``block_rows`` near vectors; a query is
+    scored only against blocks that can hold one of its best, so the work grows far slower than the
+    product of both sides. The number of tasks follows the queries alone.
 
-    * Candidates broadcast (measured size below ``broadcast_limit_bytes``) and at least
-      ``min_query_blocks`` blocks of ``block_rows`` queries (default: the session's parallelism,
-      enough to keep the cluster busy): each query block meets all candidate blocks in its own task,
-      which keeps a running best ``k`` per query. Nothing is shuffled after the blocks are built.
-    * Otherwise each task holds a group of up to ``group_rows`` queries while candidates stream
-      past, and keeps a running best ``k``. The number of tasks follows the queries alone. Only when
-      there are fewer groups than the cluster has cores are the candidates cut into runs, one per
-      task, and the best ``k`` of each run merged per query.
+    Candidates of up to ``broadcast_limit_bytes`` are sent to as many groups as the cluster has cores,
+    if there are at least ``min_query_blocks`` blocks of queries (default: the session's parallelism).
+    Otherwise, when there are fewer groups than cores, the candidates are cut into runs, one per task,
+    and the best ``k`` of each run merged per query.
     """
     n_cand = candidates.count()
     n_query = queries.count()
@@ -238,22 +269,14 @@ def top_k_by_dot(
         return spark.createDataFrame([], TOP_K_SCHEMA)
     dim = candidates.select(F.size("features")).first()[0]
     cores = spark.sparkContext.defaultParallelism
-    n_cb = math.ceil(n_cand / block_rows)
     n_qb = math.ceil(n_query / block_rows)
-    few = n_cand * (dim * 8 + 16) <= broadcast_limit_bytes and "hidden" not in queries.columns
-    if few and n_qb >= (min_query_blocks or cores):
-        query_blocks = _blocks(queries, n_qb, "q").withColumn(
-            "cb", F.explode(F.sequence(F.lit(0), F.lit(n_cb - 1)).cast("array<bigint>"))
-        )
-        # A broadcast join keeps each query block's rows together and in order in its task.
-        pairs = query_blocks.join(F.broadcast(_blocks(candidates, n_cb, "c")), "cb")
-        return pairs.select("qb", "q_ids", "q_feats", "c_ids", "c_feats").mapInPandas(
-            _merged_block_top_k(k, exclude_self), TOP_K_SCHEMA
-        )
-    n_groups = math.ceil(n_query / group_rows)
-    n_runs = min(n_cb, math.ceil(cores / n_groups))
-    scored = _cells(queries, candidates, n_groups, n_runs).mapInPandas(
-        _streamed_top_k(k, exclude_self, block_rows), TOP_K_SCHEMA
+    n_groups, n_runs = math.ceil(n_query / group_rows), 1
+    if n_cand * (dim * 8 + 16) <= broadcast_limit_bytes and n_qb >= (min_query_blocks or cores):
+        n_groups = max(n_groups, min(n_qb, cores))
+    else:
+        n_runs = min(math.ceil(n_cand / block_rows), math.ceil(cores / n_groups))
+    scored = _cells(queries, candidates, n_groups, n_runs).mapInArrow(
+        _streamed_top_k(min(k, n_cand), exclude_self, block_rows), TOP_K_SCHEMA
     )
     if n_runs == 1:
         return scored

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from marquee.operators import scoring
 from marquee.operators.recommend import approx_similar_items, similar_items
 from marquee.operators.scoring import top_k_by_dot
 
@@ -67,6 +68,25 @@ def test_streamed_top_k_has_one_task_for_each_query_group(spark, exclude_self):
     assert found == brute_top_k(ids, vectors, ids, vectors, 4, exclude_self)
 
 
+def test_top_k_scores_only_a_small_part_of_all_pairs(monkeypatch):
+    rng = np.random.default_rng(17)
+    queries, candidates = rng.normal(size=(3000, 4)), rng.normal(size=(40_000, 4))
+    best = scoring._BestSoFar(np.arange(3000), queries, 5, (np.array([7]), np.array([11])))
+    scored, meet = [], best._meet
+
+    def counted(rows, ids, *rest):
+        scored.append(len(rows) * len(ids))
+        meet(rows, ids, *rest)
+
+    monkeypatch.setattr(best, "_meet", counted)
+    for start in (0, 20_000):
+        best.search(np.arange(start, start + 20_000), candidates[start : start + 20_000], 64)
+    assert sum(scored) < 0.1 * 3000 * 40_000
+    scores = queries[best.ids] @ candidates.T
+    scores[best.ids == 7, 11] = -np.inf
+    assert (best.found == np.argsort(-scores, axis=1)[:, :5]).all()
+
+
 def test_top_k_with_fewer_candidates_than_k(spark):
     q = frame(spark, [1, 2], [[1.0, 0.0], [0.0, 1.0]])
     c = frame(spark, [7, 8, 9], [[1.0, 1.0], [2.0, 0.0], [0.0, 0.0]])
