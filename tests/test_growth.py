@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators.approx import heavy_hitters
+from marquee.operators.features import rating_features
 from marquee.operators.requests import parsed_request_ratings, rejected_request_input, request_entries
 from marquee.plans import tuning
+from marquee.plans.common import film_ratings
 from marquee.plans.reports import film_year_counts, text_file_line_counts
 from marquee.streaming import jobs
 
@@ -84,3 +86,9 @@ def test_text_files_count_lines_at_every_kind_of_line_end(spark, scratch_dir):
     found = text_file_line_counts(spark, f"{scratch_dir}/films.txt", f"{scratch_dir}/script.txt", ["tony", "thanos"])
     expected = [("keyword", "thanos", 0), ("keyword", "tony", 2), ("year", "", 2), ("year", "1990", 2), ("year", "1991", 1)]
     assert rows(found) == expected
+
+
+def test_rating_features_of_crowded_keys_equal_those_of_others(spark, sf001):
+    ratings = film_ratings(spark, sf001)
+    found = rows(rating_features(ratings, crowd_rows=5))
+    assert found and found == rows(rating_features(ratings))
