@@ -7,11 +7,13 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
-from marquee.operators import als
+from marquee.operators import als, als_grid
+from marquee.operators.ratings import split_ratings
 from marquee.operators.recommend import recommend_items
-from marquee.operators.scoring import predict_pairs
+from marquee.operators.scoring import predict_pairs, rmse
 from marquee.plans import tuning
 
 
@@ -100,6 +102,52 @@ def test_grid_search_resumes_without_refitting(spark, planted, scratch_dir):
     assert (best.rank, best.reg_param) == (values[0][1], values[0][2])
 
 
+def test_grid_points_of_a_rank_share_their_blocks_and_equal_single_fits(spark, planted, scratch_dir, monkeypatch):
+    fits, fit = [], ALS.fit
+    monkeypatch.setattr(ALS, "fit", lambda self, data: fits.append(self.getRank()) or fit(self, data))
+    repeated = planted.unionByName(planted.where("user_id % 3 = 0").withColumn("rating", F.lit(2.0)))
+    found = tuning.grid_search(spark, repeated, f"{scratch_dir}/grid", ranks=[1, 3], reg_params=[0.05, 0.1, 0.6]).collect()
+    assert sorted(fits) == [1, 3]
+    split = split_ratings(repeated, 12345, 0.75)
+    train, test = (split.where(F.col("side") == side).drop("side") for side in ("train", "test"))
+    assert len(found) == 6
+    for point in found:
+        alone = rmse(tuning.score_explicit(train, test, point.rank, point.reg_param)[0]).first()
+        assert point.n_scored == alone.n_scored > 0
+        assert abs(point.rmse - alone.rmse) < 1e-5
+
+
+def test_held_out_ratings_of_unknown_users_and_items_are_not_scored(spark, planted, scratch_dir):
+    schema = "user_id bigint, item_id bigint, rating double"
+
+    def errors(test):
+        sides = (("user_id", "item_id"), ("item_id", "user_id"))
+        users, items = (als_grid.rating_lists(planted, test, *side, 2).repartitionById(2, F.col("block")) for side in sides)
+        start = als_grid.starting_vectors(users, 2, 1, 12345, 2)
+        return als_grid.holdout_errors(users, items, start, 2, 2, [0.1], 3).first()
+
+    # User 1 and item 0 have training ratings, but not of each other.
+    assert errors(spark.createDataFrame([(1, 0, 3.0), (1, 99, 3.0), (99, 0, 3.0)], schema)).n_scored == 1
+    nothing = errors(spark.createDataFrame([(99, 99, 3.0)], schema))
+    assert (nothing.rmse, nothing.n_scored) == (None, 0)
+
+
+def test_long_lists_are_added_up_in_pieces(monkeypatch):
+    random = np.random.default_rng(5)
+    lengths, regs = np.array([1, 700, 30, 700, 30]), np.array([0.01, 0.5])
+    vectors = random.random((50, 2, 3), dtype=np.float32)
+    places, ratings = random.integers(0, 50, lengths.sum()), random.random(lengths.sum(), dtype=np.float32)
+    whole = als_grid.least_squares(lengths, places, ratings, vectors, regs)
+    monkeypatch.setattr(als_grid, "GATHERED", 800)
+    assert np.allclose(als_grid.least_squares(lengths, places, ratings, vectors, regs), whole, atol=1e-5)
+    for row, end in enumerate(np.cumsum(lengths)):
+        at = slice(end - lengths[row], end)
+        for model, reg in enumerate(regs):
+            y = vectors[places[at], model].astype(float)
+            expected = np.linalg.solve(y.T @ y + reg * lengths[row] * np.eye(3), y.T @ ratings[at])
+            assert np.allclose(whole[row, model], expected, atol=1e-5)
+
+
 def test_best_params_breaks_ties_and_puts_null_last(spark):
     trials = spark.createDataFrame(
         [(3, 0.01, None), (2, 0.03, 1.0625), (1, 0.05, 1.0625), (1, 0.06, 1.0625), (4, 0.01, 1.5)],
