@@ -7,6 +7,7 @@ the test suite runs both and compares them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -223,9 +224,14 @@ GROUP BY item_id
 """
 
 
+# Ratings that one task compares when pairs are searched for repeats.
+PAIR_ROWS = 500_000
+
+
 def duplicate_rating_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """(user, film) pairs rated more than once: rows, exact-copy rows and distinct values."""
-    return duplicate_pairs(film_ratings(spark, base_dir))
+    parts = math.ceil((read_table(spark, base_dir, "film_ratings").count() + 1) / PAIR_ROWS)
+    return duplicate_pairs(film_ratings(spark, base_dir), parts)
 
 
 DUPLICATE_RATING_REPORT_SQL = f"""{_VALID},

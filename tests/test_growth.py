@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marquee.operators.approx import heavy_hitters
 from marquee.operators.features import rating_features
 from marquee.operators.requests import parsed_request_ratings, rejected_request_input, request_entries
-from marquee.plans import tuning
+from marquee.plans import reports, tuning
 from marquee.plans.common import film_ratings
 from marquee.plans.reports import film_year_counts, text_file_line_counts
 from marquee.streaming import jobs
@@ -92,3 +92,12 @@ def test_rating_features_of_crowded_keys_equal_those_of_others(spark, sf001):
     ratings = film_ratings(spark, sf001)
     found = rows(rating_features(ratings, crowd_rows=5))
     assert found and found == rows(rating_features(ratings))
+
+
+def test_repeated_pairs_are_searched_in_more_tasks_as_ratings_grow(spark, sf001, monkeypatch):
+    expected = rows(reports.duplicate_rating_report(spark, sf001))
+    monkeypatch.setattr(reports, "PAIR_ROWS", 100)
+    n = spark.read.parquet(f"{sf001}/film_ratings.parquet").count()
+    found = reports.duplicate_rating_report(spark, sf001)
+    assert found.rdd.getNumPartitions() > n // 100 > 8
+    assert rows(found) == expected
