@@ -25,22 +25,24 @@ class UserTable:
     of their key, all others in part -1. Rewritten parts get a new version, and their old folders go.
     """
 
-    def __init__(self, rows: DataFrame, path: str, parts: int):
+    def __init__(self, rows: DataFrame, path: str, parts: int, divided: bool = False):
         """Write ``rows`` to the new folder ``path``.
 
         Rows are balanced by size within each part, so several tasks write a part in which one user
-        holds a large share of all rows.
+        holds a large share of all rows. Rows that were read from a table with the same parts are ``divided``
+        already and written as they come, without another shuffle.
         """
         self.path, self.parts, self.version, self.session = path, parts, 0, rows.sparkSession
         self.columns = rows.columns
         self.schema = T.StructType([*rows.schema.fields, T.StructField("version", T.IntegerType()), T.StructField("part", T.IntegerType())])
-        self._write(rows.withColumn("part", self._part(user_key(F.col("user_id")))))
+        self._write(rows.withColumn("part", self._part(user_key(F.col("user_id")))), divided)
 
     def _part(self, key: Column) -> Column:
         return F.when(key.isNull(), -1).otherwise(F.pmod(F.xxhash64(key), F.lit(self.parts))).cast("int")
 
-    def _write(self, placed: DataFrame) -> None:
-        placed.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.path}/version={self.version}")
+    def _write(self, placed: DataFrame, divided: bool = False) -> None:
+        placed = placed if divided else placed.hint("rebalance", "part")
+        placed.write.partitionBy("part").parquet(f"{self.path}/version={self.version}")
 
     def _stored(self) -> DataFrame:
         return self.session.read.schema(self.schema).parquet(self.path)

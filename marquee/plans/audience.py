@@ -117,8 +117,8 @@ def erase_film_users(
     parts = math.ceil((log.count() + 1) / part_rows)
     tables = {"raw": UserTable(log, f"{out}/raw", parts)}
     raw = tables["raw"].read()
-    tables["valid"] = UserTable(valid_film_ratings(raw), f"{out}/valid", parts)
-    tables["malformed"] = UserTable(malformed_film_ratings(raw), f"{out}/malformed", parts)
+    tables["valid"] = UserTable(valid_film_ratings(raw), f"{out}/valid", parts, divided=True)
+    tables["malformed"] = UserTable(malformed_film_ratings(raw), f"{out}/malformed", parts, divided=True)
     tables["latest"] = UserTable(latest_ratings(tables["valid"].read()), f"{out}/latest", parts)
     if users is None:
         busiest = tables["valid"].read().groupBy("user_id").count().orderBy(F.desc("count"), "user_id").limit(1)

@@ -145,3 +145,12 @@ def test_erased_users_leave_no_trace_in_any_table(spark, odd, scratch_dir):
 
 def test_erasing_unknown_users_changes_nothing(spark, odd):
     assert_same_rows(audience.erase_film_users(spark, odd, [10**12]), odd, "SELECT * FROM film_ratings")
+
+
+def test_tables_from_a_divided_log_are_written_without_a_shuffle(spark, odd, scratch_dir, monkeypatch):
+    frame, shuffled = type(spark.range(1)), []
+    hint = frame.hint
+    monkeypatch.setattr(frame, "hint", lambda self, *args: shuffled.append(args[0]) or hint(self, *args))
+    left = audience.erase_film_users(spark, odd, [10**12], scratch_dir, part_rows=500)
+    assert left.count() > 0
+    assert shuffled == ["rebalance"] * 2  # the log itself, and the latest ratings, which are grouped by film too
