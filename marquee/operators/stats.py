@@ -164,34 +164,32 @@ def film_popularity_trend(ratings: DataFrame) -> DataFrame:
     )
 
 
-def user_genre_affinity(ratings: DataFrame, films: DataFrame) -> DataFrame:
+def user_genre_affinity(ratings: DataFrame, films: DataFrame, parts: int | None = None) -> DataFrame:
     """Per user and genre: ratings of films in the genre, their share of the user's ratings of
     catalogued films, and their mean.
 
     A rating counts once for each distinct genre of its film; ratings of films missing from the
-    catalog count nowhere. Ratings are first reduced to one row per (user, film) with partial
-    aggregation in every map task, so only those rows meet the genre table, which has a few
-    rows per catalogued film. The per-user totals are a second aggregate of the same reduced
-    rows, joined back on the user.
+    catalog count nowhere.
+
+    ``parts`` deals the ratings into that many tasks by ranges of users before they are counted by genre.
+    A task then holds the genres of few users, and its memory stays small however many ratings there are;
+    a user with very many ratings is spread over several tasks.
     """
-    per_pair = ratings.groupBy("user_id", "item_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")
-    )
-    genres = films.select(
-        F.col("movie_id").alias("item_id"),
-        F.explode(F.array_distinct(genre_list("genres"))).alias("genre"),
-    ).distinct()
-    catalogued = per_pair.join(films.select(F.col("movie_id").alias("item_id")).distinct(), "item_id", "left_semi")
-    per_user = catalogued.groupBy("user_id").agg(F.sum("n").alias("user_n"))
-    per_genre = (
-        per_pair.join(genres, "item_id", "inner")
-        .groupBy("user_id", "genre")
-        .agg(F.sum("n").alias("n_ratings"), F.sum("total").alias("total"))
+    genres = films.select(F.col("movie_id").alias("item_id"), F.explode_outer(genre_list("genres")).alias("genre"))
+    genres = genres.groupBy("item_id").agg(F.collect_set("genre").alias("genres"))
+    rated = ratings.where("user_id IS NOT NULL").join(genres, "item_id").select("user_id", "item_id", "rating", "genres")
+    if parts:
+        rated = rated.repartitionByRange(parts, "user_id", "item_id")
+    # Beside its genres, each rating counts for a null genre, which holds the user's total.
+    counted_for = F.explode(F.concat("genres", F.array(F.lit(None).cast("string")))).alias("genre")
+    counts = rated.select("user_id", "rating", counted_for).groupBy("user_id", "genre").agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("total")
     )
-    return per_genre.join(per_user, "user_id", "inner").select(
+    of_user = F.max(F.when(F.col("genre").isNull(), F.col("n_ratings"))).over(Window.partitionBy("user_id"))
+    return counts.withColumn("user_n", of_user).where("genre IS NOT NULL").select(
         "user_id",
         "genre",
-        F.col("n_ratings").cast("bigint").alias("n_ratings"),
+        "n_ratings",
         (F.col("n_ratings") / F.col("user_n")).alias("share"),
         (F.col("total") / F.col("n_ratings")).alias("avg_rating"),
     )

@@ -28,6 +28,9 @@ from marquee.sources.tables import read_table, read_text_lines
 
 _VALID = f"WITH valid AS ({VALID_FILM_RATINGS_SQL})"
 
+# Ratings that one task holds when they are grouped by pairs of keys that seldom repeat.
+PAIR_ROWS = 500_000
+
 
 def film_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per rated film: rating rows, distinct raters, mean, min and max, with its title."""
@@ -145,7 +148,8 @@ GROUP BY item_id, CAST(date_trunc('month', rated_at) AS DATE)
 def user_genre_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per film user and genre: ratings in the genre, their share of the user's catalogued
     ratings and their mean - a profile of each user's taste."""
-    return stats.user_genre_affinity(film_ratings(spark, base_dir, RATING_COLUMNS), read_table(spark, base_dir, "films"))
+    parts = math.ceil((read_table(spark, base_dir, "film_ratings").count() + 1) / PAIR_ROWS)
+    return stats.user_genre_affinity(film_ratings(spark, base_dir, RATING_COLUMNS), read_table(spark, base_dir, "films"), parts)
 
 
 USER_GENRE_AFFINITY_SQL = f"""{_VALID},
@@ -224,10 +228,6 @@ GROUP BY item_id
 """
 
 
-# Ratings that one task compares when pairs are searched for repeats.
-PAIR_ROWS = 500_000
-
-
 def duplicate_rating_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """(user, film) pairs rated more than once: rows, exact-copy rows and distinct values."""
     parts = math.ceil((read_table(spark, base_dir, "film_ratings").count() + 1) / PAIR_ROWS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import shutil
 
 import pytest
@@ -101,3 +102,14 @@ def test_repeated_pairs_are_searched_in_more_tasks_as_ratings_grow(spark, sf001,
     found = reports.duplicate_rating_report(spark, sf001)
     assert found.rdd.getNumPartitions() > n // 100 > 8
     assert rows(found) == expected
+
+
+def test_genres_are_counted_in_more_tasks_as_ratings_grow(spark, sf001, monkeypatch):
+    expected = rows(reports.user_genre_affinity(spark, sf001))
+    monkeypatch.setattr(reports, "PAIR_ROWS", 100)
+    n = spark.read.parquet(f"{sf001}/film_ratings.parquet").count()
+    found = reports.user_genre_affinity(spark, sf001)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    dealt = [int(tasks) for tasks in re.findall(r"rangepartitioning\(.*?, (\d+)\)", plan)]
+    assert dealt and min(dealt) > n // 100 > 8
+    assert expected and rows(found) == expected
