@@ -29,6 +29,8 @@ from marquee.llm.tables import read_documents, text_slices
 MISS = 1e-10
 HASHES_PER_BUCKET = 3
 TILE_ROWS, TILE_SHINGLES = 4000, 4_000_000
+# Up to so many ids are sent to every task; of more, each task gets its share, together with the texts.
+MOST_SENT_IDS = 4_000_000
 
 
 class WordHashes(dict):
@@ -198,7 +200,10 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     parts = F.ceil(F.greatest(F.col("rows") / TILE_ROWS, F.col("shingles") / TILE_SHINGLES)).cast("int")
     crowded = crowded.select("key", "rows", "anchor", parts.alias("parts"))
     shared = stored(buckets.join(crowded, "key").withColumnRenamed("first_id", "doc_id"), "buckets")
-    texts = stored(docs.select("doc_id", "text").join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
+    # Few documents share a bucket. Their ids go to the texts, so that the other texts stay where they are.
+    ids = stored(shared.select("doc_id").distinct(), "ids")
+    ids = F.broadcast(ids) if ids.count() <= MOST_SENT_IDS else ids
+    texts = stored(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), "texts")
 
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     own = shared.groupBy("doc_id").agg(F.max(F.struct("rows", "key", "parts", "anchor")).alias("own"))

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import duckdb
 import pytest
 
+from marquee.llm import jaccard_join
 from marquee.llm.content_dedup import EXACT_DUPLICATES_SQL, exact_duplicates
 from marquee.llm.decontaminate import contamination
 from marquee.llm.jaccard_join import similar_documents
@@ -75,6 +76,26 @@ def test_similar_documents_form_the_components_of_all_links(docs, texts, length,
     assert len(set(roots.values())) < len(texts)
 
 
+def test_only_texts_that_may_be_similar_are_shuffled(spark, docs, monkeypatch):
+    plans, stored = {}, jaccard_join.stored
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return stored(df, name)
+
+    monkeypatch.setattr(jaccard_join, "stored", noted)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        found = results(similar_documents(docs))
+        assert "Exchange hashpartitioning" not in plans["texts"]
+        monkeypatch.setattr(jaccard_join, "MOST_SENT_IDS", 0)
+        assert results(similar_documents(docs)) == found
+        assert "Exchange hashpartitioning" in plans["texts"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_exact_duplicates_keep_the_longest_then_the_first(docs, texts):
     groups = defaultdict(list)
     for k, text in texts.items():
